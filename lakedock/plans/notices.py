@@ -123,9 +123,9 @@ FROM bucket_notices GROUP BY ALL
 """
 
 DEDUPE_NOTIFICATIONS_SQL = """
-SELECT message_id, min(received_at) AS received_at, arg_min(publish_time, received_at) AS publish_time,
-       arg_min(attributes.bucketId, received_at) AS bucket_id, arg_min(attributes.objectId, received_at) AS object_id,
-       arg_min(attributes.eventType, received_at) AS event_type, count(*) AS deliveries
+SELECT message_id, min(received_at) AS received_at, arg_min_null(publish_time, received_at) AS publish_time,
+       arg_min_null(attributes.bucketId, received_at) AS bucket_id, arg_min_null(attributes.objectId, received_at) AS object_id,
+       arg_min_null(attributes.eventType, received_at) AS event_type, count(*) AS deliveries
 FROM bucket_notices GROUP BY message_id
 """
 
@@ -146,12 +146,12 @@ SELECT dataset, published_name, count(*) AS paths, min(object_id) AS example FRO
 
 LATEST_EVENT_PER_TARGET_SQL = f"""
 SELECT dataset, table_name,
-       arg_max(action, {{'t': event_time, 'g': generation, 'm': message_id}}) AS action,
-       arg_max(bucket_id, {{'t': event_time, 'g': generation, 'm': message_id}}) AS bucket_id,
-       arg_max(object_id, {{'t': event_time, 'g': generation, 'm': message_id}}) AS object_id,
-       arg_max(event_time, {{'t': event_time, 'g': generation, 'm': message_id}}) AS event_time,
-       arg_max(generation, {{'t': event_time, 'g': generation, 'm': message_id}}) AS generation,
-       arg_max(message_id, {{'t': event_time, 'g': generation, 'm': message_id}}) AS message_id,
+       arg_max_null(action, {{'t': event_time, 'g': generation, 'm': message_id}}) AS action,
+       arg_max_null(bucket_id, {{'t': event_time, 'g': generation, 'm': message_id}}) AS bucket_id,
+       arg_max_null(object_id, {{'t': event_time, 'g': generation, 'm': message_id}}) AS object_id,
+       arg_max_null(event_time, {{'t': event_time, 'g': generation, 'm': message_id}}) AS event_time,
+       arg_max_null(generation, {{'t': event_time, 'g': generation, 'm': message_id}}) AS generation,
+       arg_max_null(message_id, {{'t': event_time, 'g': generation, 'm': message_id}}) AS message_id,
        count(DISTINCT message_id) AS events
 FROM ({_TARGETS}) WHERE action IN ('load_csv', 'load_parquet')
 GROUP BY ALL
