@@ -45,28 +45,47 @@ def batch_day(ts: str = "updated_at"):
     return utc_date(ts)
 
 
-def merge_versions(current: DataFrame, batch: DataFrame, columns: list[str]) -> DataFrame:
-    """Merge a batch into a table keyed by ``order_id``.
+def merge_versions(current: DataFrame | None, batch: DataFrame, day, columns: list[str]) -> DataFrame:
+    """Merge one daily batch into a table keyed by ``order_id``.
 
     A row replaces the stored one only if its ``(result_seq, updated_at)`` is
-    greater; an equal row changes nothing, so merging the same batch twice is
-    harmless.  ``applied_batches`` counts the batches that held the order.
+    greater; an equal row changes nothing.  ``applied_batches`` counts the
+    days that held the order and ``last_batch`` the latest of them, so merging
+    the same day again leaves the table as it was.
     """
     key = F.struct(*[F.col(c) for c in VERSION_KEY])
-    incoming = batch.groupBy("order_id").agg(
-        F.max_by(F.struct(*[F.col(quoted(c)) for c in columns]), key).alias("row"),
-        F.lit(1).cast("bigint").alias("hits"),
-    )
-    stored = current.select(
-        "order_id", F.struct(*[F.col(quoted(c)) for c in columns]).alias("row"), F.col("applied_batches").alias("hits")
-    )
-    both = stored.unionByName(incoming)
-    rk = F.struct(*[F.col("row").getField(c) for c in VERSION_KEY])
-    merged = both.groupBy("order_id").agg(F.max_by("row", rk).alias("row"), F.sum("hits").alias("applied_batches"))
+    row = F.struct(*[F.col(quoted(c)) for c in columns])
+    incoming = batch.groupBy("order_id").agg(F.max_by(row, key).alias("new_row"))
+    d = F.lit(day).cast("date")
+    if current is None:
+        merged = incoming.select(
+            "order_id", F.col("new_row").alias("row"), F.lit(1).cast("bigint").alias("applied_batches"), d.alias("last_batch")
+        )
+    else:
+        stored = current.select(
+            "order_id", F.struct(*[F.col(quoted(c)) for c in columns]).alias("old_row"), "applied_batches", "last_batch"
+        )
+        j = stored.join(incoming, "order_id", "full_outer")
+        old_key = F.struct(*[F.col("old_row").getField(c) for c in VERSION_KEY])
+        new_key = F.struct(*[F.col("new_row").getField(c) for c in VERSION_KEY])
+        chosen = (
+            F.when(F.col("new_row").isNull(), F.col("old_row"))
+            .when(F.col("old_row").isNull(), F.col("new_row"))
+            .when(new_key > old_key, F.col("new_row"))
+            .otherwise(F.col("old_row"))
+        )
+        fresh = F.col("new_row").isNotNull() & (F.col("last_batch").isNull() | (d > F.col("last_batch")))
+        merged = j.select(
+            "order_id",
+            chosen.alias("row"),
+            (F.coalesce(F.col("applied_batches"), F.lit(0)) + F.when(fresh, 1).otherwise(0)).cast("bigint").alias("applied_batches"),
+            F.when(fresh, d).otherwise(F.col("last_batch")).alias("last_batch"),
+        )
     return merged.select(
         "order_id",
         *[F.col("row").getField(c).alias(c) for c in columns if c != "order_id"],
-        F.col("applied_batches").cast("bigint").alias("applied_batches"),
+        "applied_batches",
+        "last_batch",
     )
 
 
