@@ -24,6 +24,11 @@ EVENT_SCHEMA = (
 )
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``(FileSystem, Path)`` of Hadoop's file system API for a path."""
+    return _fs(spark, path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
