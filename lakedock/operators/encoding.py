@@ -19,6 +19,10 @@ How it runs:
 * The surviving columns' distinct values go through one exchange keyed on
   ``(column_name, value)``.  Every group is at most a few dozen rows, so the
   numbering window never holds an unbounded group.
+* A fixed list of columns is fitted in one job instead: distinct pairs, then a
+  ``row_number() <= limit + 1`` filter, which Spark plans as a partial window
+  group limit, so each partition passes on at most ``limit + 1`` values per
+  column and a column reaching ``limit + 1`` is reported as over the limit.
 * The fitted mapping holds at most ``max_cardinality`` entries per column.  It
   is collected to the driver, size-checked, and applied as map literals: the
   apply step is a projection with no exchange and no Python.
@@ -264,27 +268,23 @@ def fit_mapping(
     if missing:
         raise EncodingError(f"listed columns missing from the input: {', '.join(missing)}")
     strings = [c for c in columns if isinstance(df.schema[c].dataType, StringType)]
-    candidates, ruled_out = screen_columns(df, strings, max_cardinality) if strings else ([], {})
-    over = dict(ruled_out)
     mapping: Mapping = {}
-    if candidates:
-        # The screen leaves only columns with a few dozen values at most, so
-        # numbering every candidate in one window and collecting it is bounded.
-        pairs = unpivot_strings(df, candidates).distinct()
-        by_column = Window.partitionBy("column_name")
-        numbered = pairs.select(
-            "column_name",
-            "value",
-            (F.row_number().over(by_column.orderBy("value")) - 1).alias("code"),
-            F.count(F.lit(1)).over(by_column).alias("n_distinct"),
-        )
+    over: set[str] = set()
+    if strings:
+        # One job: distinct pairs, then the first max_cardinality + 1 values of
+        # each column in code-point order.  The filter on row_number lets Spark
+        # cut every partition to that many values per column before the
+        # exchange, so no window holds a wide column's values, and a column
+        # reaching max_cardinality + 1 is over the limit.
+        pairs = unpivot_strings(df, strings).distinct()
+        w = Window.partitionBy("column_name").orderBy("value")
+        numbered = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max_cardinality + 1)
         for r in numbered.collect():
-            if r["n_distinct"] > max_cardinality:
-                over[r["column_name"]] = r["n_distinct"]
-            else:
-                mapping.setdefault(r["column_name"], {})[r["value"]] = int(r["code"])
+            if r["rank"] > max_cardinality:
+                over.add(r["column_name"])
+            mapping.setdefault(r["column_name"], {})[r["value"]] = int(r["rank"]) - 1
     if over:
-        named = ", ".join(f"{c} ({n} values)" for c, n in over.items())
+        named = ", ".join(c for c in columns if c in over)
         raise EncodingError(f"listed columns over the limit of {max_cardinality} distinct values: {named}")
     return mapping, list(columns)
 

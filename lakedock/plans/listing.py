@@ -26,7 +26,8 @@ class IngestError(RuntimeError):
 def write_receipts(receipts: DataFrame, location: str) -> None:
     """Append receipts partitioned by ``run_id``; writing a run again replaces only that run's receipts."""
     (
-        receipts.write.mode("overwrite")
+        receipts.repartition("run_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
         .parquet(location)

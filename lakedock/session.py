@@ -17,14 +17,7 @@ _LOCAL_ROOTS: dict[str, str] = {}
 
 
 def _configured_root(spark: SparkSession) -> str | None:
-    sc = spark.sparkContext
-    value = sc.getConf().get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    try:
-        return sc.getCheckpointDir()
-    except Exception:
-        return None
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or None
 
 
 def shared_root(spark: SparkSession) -> str:
