@@ -371,23 +371,35 @@ QUARANTINE_REASONS = (
 )
 
 
-def quarantine_reason() -> Column:
-    """The first check a notification fails, or null when it passes all of them."""
-    p = nf.parse_payload("data")
+def _payload_problem(p: Column) -> Column:
+    """The payload check a parsed payload ``p`` fails, or null."""
     same = (
         p.getField("name").eqNullSafe(nf.object_id())
         & p.getField("bucket").eqNullSafe(nf.bucket_id())
         & whole_number(p.getField("generation")).eqNullSafe(nf.generation())
     )
+    return (
+        F.when(p.isNull(), F.lit("bad_payload"))
+        .when(~same, F.lit("payload_mismatch"))
+        .when(p.getField("size").isNull(), F.lit("no_size"))
+    )
+
+
+def quarantine_reason() -> Column:
+    """The first check a notification fails, or null when it passes all of them.
+
+    The payload is decoded and parsed once per row: it is bound as the single
+    element of an array and the payload checks read that element, so the
+    optimizer cannot copy the parse into every check when it moves the filter.
+    """
     o = nf.object_id()
+    payload = F.element_at(F.transform(F.array(nf.parse_payload("data")), _payload_problem), 1)
     return (
         F.when(nf.event_type().isNull(), F.lit("no_event_type"))
         .when(o.isNull() | (o == F.lit("")), F.lit("no_object"))
         .when(nf.generation().isNull(), F.lit("bad_generation"))
         .when(F.col("data").isNull(), F.lit("no_payload"))
-        .when(p.isNull(), F.lit("bad_payload"))
-        .when(~same, F.lit("payload_mismatch"))
-        .when(p.getField("size").isNull(), F.lit("no_size"))
+        .otherwise(payload)
     )
 
 

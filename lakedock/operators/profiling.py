@@ -41,11 +41,13 @@ def column_cardinality_profile(df: DataFrame, max_cardinality: int = enc.MAX_CAR
         F.count_if(v == F.lit("")).alias("empties"),
         F.count_if(padded).alias("padded"),
     )
+    # Exact values fall into folded groups, so counting exact values per folded
+    # group and summing gives both counts without a distinct aggregate.
     distinct = cells.where(v.isNotNull()).select("column_name", "value").distinct()
     folded = F.lower(F.regexp_replace(v, f"^{WHITE_SPACE}+|{WHITE_SPACE}+\\z", ""))
-    distinct_counts = distinct.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n_distinct"),
-        F.count_distinct(folded).alias("n_distinct_folded"),
+    per_fold = distinct.groupBy("column_name", folded.alias("folded")).agg(F.count(F.lit(1)).alias("n"))
+    distinct_counts = per_fold.groupBy("column_name").agg(
+        F.sum("n").alias("n_distinct"), F.count(F.lit(1)).alias("n_distinct_folded")
     )
     out = counts.join(distinct_counts, "column_name", "left")
     n = F.coalesce(F.col("n_distinct"), F.lit(0))

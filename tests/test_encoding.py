@@ -176,3 +176,22 @@ def test_validate_counts_duplicates(spark):
 
     report = {r["rule"]: r["failing"] for r in validate_result_export(df, list(CODE_COLUMNS)).collect()}
     assert report["duplicate_row"] == 2 and report["code_over_limit"] == 0
+
+
+def test_cardinality_profile_matches_python(spark, odd_dir):
+    import regex
+
+    df = spark.read.parquet(f"{odd_dir}/order_results.parquet")
+    got = {r["column_name"]: tuple(r)[1:] for r in plans.column_cardinality_profile(spark, odd_dir).collect()}
+    pdf = df.toPandas()
+    strip = regex.compile(r"^\p{White_Space}+|\p{White_Space}+$")
+    pad = regex.compile(r"^\p{White_Space}|\p{White_Space}$")
+    for name, dtype in df.dtypes:
+        if dtype != "string":
+            continue
+        values = [v for v in pdf[name].tolist() if v is not None]
+        distinct = set(values)
+        folded = {strip.sub("", v).lower() for v in distinct}
+        want = (len(pdf), len(pdf) - len(values), sum(v == "" for v in values),
+                sum(bool(pad.search(v)) for v in values), len(distinct), len(folded), 1 <= len(distinct) <= 15)
+        assert got[name] == want, name
