@@ -333,3 +333,58 @@ def landing_folder_state(listing: DataFrame, prefix: str = "raw") -> DataFrame:
         F.count_distinct("content_id").alias("versions"),
     )
     return grouped.select("landing_path", *[F.col("w").getField(c).alias(c) for c in cols], "copies", "versions")
+
+
+STALE_HOURS = 48.0
+"""A folder whose newest data file is older than this at listing time is stale."""
+
+
+def remote_folder_freshness(listing: DataFrame, stale_hours: float = STALE_HOURS) -> DataFrame:
+    """Per run: data files listed, the newest one's modification time, and how old it was.
+
+    A run with no data file, or whose newest is older than ``stale_hours``, is
+    stale: the partner may have stopped sending.
+    """
+    runs = listing.groupBy("run_id", *FOLDER).agg(F.min("listed_at").alias("listed_at"))
+    files = data_files(listing).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("data_files"), F.max("modified_at").alias("newest_modified_at")
+    )
+    j = runs.join(files, "run_id", "left")
+    age = seconds_between("listed_at", "newest_modified_at") / F.lit(3600.0)
+    return j.select(
+        "run_id", *FOLDER, "listed_at",
+        F.coalesce(F.col("data_files"), F.lit(0)).cast("bigint").alias("data_files"),
+        "newest_modified_at",
+        age.alias("staleness_hours"),
+        (F.col("newest_modified_at").isNull() | (age > F.lit(stale_hours))).alias("stale"),
+    )
+
+
+PARTIAL_SUFFIX = ".part"
+
+
+def partial_upload_completion(listing: DataFrame) -> DataFrame:
+    """Per partial upload (a file named ``<name>.part``): when it was first seen and whether ``<name>`` followed.
+
+    ``completed_run_id`` is the earliest run of the same folder, at or after the
+    partial's first sighting, that lists ``<name>`` as a file.
+    """
+    files = listing.where(F.col("entry_kind") == F.lit("file"))
+    parts = files.where(F.col("entry_name").endswith(PARTIAL_SUFFIX)).groupBy(*FOLDER, "entry_name").agg(
+        F.min_by("run_id", F.struct("listed_at", "run_id")).alias("first_run_id"),
+        F.min("listed_at").alias("first_seen_at"),
+        F.count(F.lit(1)).alias("sightings"),
+    ).withColumn("final_name", F.expr(f"substring(entry_name, 1, length(entry_name) - {len(PARTIAL_SUFFIX)})"))
+    finals = files.select(*FOLDER, F.col("entry_name").alias("final_name"), F.col("run_id").alias("f_run"),
+                          F.col("listed_at").alias("f_listed"))
+    j = parts.join(finals, [*FOLDER, "final_name"], "left").where(
+        F.col("f_listed").isNull() | (F.col("f_listed") >= F.col("first_seen_at"))
+    )
+    out = j.groupBy(*FOLDER, "entry_name", "final_name", "first_run_id", "first_seen_at", "sightings").agg(
+        F.min_by("f_run", F.struct("f_listed", "f_run")).alias("completed_run_id"),
+        F.min("f_listed").alias("completed_at"),
+    )
+    return out.select(
+        *FOLDER, "entry_name", "final_name", "first_run_id", "first_seen_at", "sightings",
+        "completed_run_id", "completed_at", F.col("completed_run_id").isNotNull().alias("completed"),
+    )

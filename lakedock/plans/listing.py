@@ -143,6 +143,14 @@ def landing_folder_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.landing_folder_state(remote_listing(spark, base_dir))
 
 
+def remote_folder_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ops.remote_folder_freshness(remote_listing(spark, base_dir))
+
+
+def partial_upload_completion(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ops.partial_upload_completion(remote_listing(spark, base_dir))
+
+
 _DATA = """(SELECT * FROM remote_listing
    WHERE entry_kind = 'file' AND (suffix(entry_name, '.csv') OR suffix(entry_name, '.parquet')))"""
 
@@ -249,3 +257,28 @@ SELECT t.log_id, t.run_id, t.worker_host, t.file_name, t.logged_at, f.host_alias
        EXISTS (SELECT 1 FROM files x WHERE x.run_id = t.run_id AND x.entry_name = t.file_name) AS listed
 FROM transfer_log t LEFT JOIN folders f USING (run_id)
 """
+
+REMOTE_FOLDER_FRESHNESS_SQL = f"""
+WITH runs AS (SELECT run_id, host_alias, remote_dir, min(listed_at) AS listed_at FROM remote_listing GROUP BY ALL),
+files AS (SELECT run_id, count(*) AS data_files, max(modified_at) AS newest FROM {_DATA} GROUP BY run_id)
+SELECT run_id, host_alias, remote_dir, listed_at, coalesce(data_files, 0) AS data_files, newest AS newest_modified_at,
+       (epoch_us(listed_at) - epoch_us(newest)) / 1e6 / 3600.0 AS staleness_hours,
+       newest IS NULL OR (epoch_us(listed_at) - epoch_us(newest)) / 1e6 / 3600.0 > 48 AS stale
+FROM runs LEFT JOIN files USING (run_id)
+"""
+
+PARTIAL_UPLOAD_COMPLETION_SQL = """
+WITH files AS (SELECT * FROM remote_listing WHERE entry_kind = 'file'),
+parts AS (
+  SELECT host_alias, remote_dir, entry_name, arg_min(run_id, (listed_at, run_id)) AS first_run_id,
+         min(listed_at) AS first_seen_at, count(*) AS sightings, entry_name[1:length(entry_name) - 5] AS final_name
+  FROM files WHERE suffix(entry_name, '.part') GROUP BY host_alias, remote_dir, entry_name
+)
+SELECT p.host_alias, p.remote_dir, p.entry_name, p.final_name, p.first_run_id, p.first_seen_at, p.sightings,
+       arg_min(f.run_id, (f.listed_at, f.run_id)) AS completed_run_id, min(f.listed_at) AS completed_at,
+       min(f.listed_at) IS NOT NULL AS completed
+FROM parts p LEFT JOIN files f
+  ON f.host_alias = p.host_alias AND f.remote_dir = p.remote_dir AND f.entry_name = p.final_name
+ AND f.listed_at >= p.first_seen_at
+GROUP BY ALL
+"""

@@ -32,6 +32,9 @@ CASES = [
     ("landing_folder_state", plans.LANDING_FOLDER_STATE_SQL),
     ("landing_collisions", plans.LANDING_COLLISIONS_SQL),
     ("ingest_audit_receipts", plans.INGEST_AUDIT_RECEIPTS_SQL),
+    ("remote_folder_freshness", plans.REMOTE_FOLDER_FRESHNESS_SQL),
+    ("partial_upload_completion", plans.PARTIAL_UPLOAD_COMPLETION_SQL),
+    ("ingest_remote_folders", plans.INGEST_REMOTE_FOLDERS_SQL),
 ]
 
 
