@@ -13,8 +13,8 @@ from pyspark.sql.types import StringType
 
 MICROS_PER_DAY = 86_400_000_000
 
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-"""Text of a whole number: an optional sign, then digits."""
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+"""Text of a whole number: an optional sign, then digits (``\\z`` is the very end; ``$`` would allow a final newline)."""
 
 
 def col(c: str | Column) -> Column:
