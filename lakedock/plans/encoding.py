@@ -18,7 +18,7 @@ from lakedock.operators import profiling
 from lakedock.session import scratch_folder, table_path
 from lakedock.sources import sinks
 from lakedock.sources.parquet import scan_parquet
-from lakedock.sources.tables import CODE_COLUMNS, order_results
+from lakedock.sources.tables import CODE_COLUMNS, ORDER_RESULTS_SCHEMA, order_results
 
 APPLY_CUTOFF = dt.datetime(2026, 4, 15, tzinfo=dt.timezone.utc)
 """Rows updated before this instant fit the mapping; later rows are encoded with it."""
@@ -233,3 +233,39 @@ LABEL_ENCODE_RESULTS_SQL = (
     + " result_value, result_unit, specimen_source, department_name, provider_code, result_text,"
     + " cancel_reason_key, abnormal_flags, is_critical, result_seq\nFROM order_results o"
 )
+
+_ORDER_COLUMNS = ", ".join(f.split()[0] for f in ORDER_RESULTS_SCHEMA.split(", "))
+
+_FIT_BEFORE_CUTOFF = f"""
+SELECT column_name, value, (row_number() OVER (PARTITION BY column_name ORDER BY value) - 1)::BIGINT AS code
+FROM (SELECT DISTINCT column_name, value FROM (
+  SELECT * FROM (SELECT {_CODE_LIST} FROM order_results WHERE updated_at < TIMESTAMPTZ '2026-04-15 00:00:00+00')
+  UNPIVOT (value FOR column_name IN ({_CODE_LIST}))
+) WHERE value IS NOT NULL)
+"""
+
+APPLY_LABEL_MAPPINGS_SQL = (
+    "WITH codes AS ("
+    + _FIT_BEFORE_CUTOFF
+    + ")\nSELECT order_id, result_seq, updated_at,\n       "
+    + ",\n       ".join(
+        f"CASE WHEN o.{c} IS NULL THEN NULL ELSE coalesce((SELECT code FROM codes WHERE column_name = '{c}' "
+        f"AND value = o.{c}), -1) END AS {c}"
+        for c in CODE_COLUMNS
+    )
+    + "\nFROM order_results o WHERE updated_at >= TIMESTAMPTZ '2026-04-15 00:00:00+00'"
+)
+
+VALIDATE_RESULT_EXPORT_SQL = f"""
+WITH dups AS (SELECT sum(n - 1) AS failing FROM (SELECT count(*) AS n FROM order_results GROUP BY {_ORDER_COLUMNS})),
+over AS (SELECT count(*) AS failing FROM (SELECT column_name FROM ({_CODE_PAIRS}) GROUP BY column_name
+                                          HAVING count(DISTINCT value) > 15))
+SELECT rule, failing, failing = 0 AS passed FROM (
+  SELECT 'null_order_id' AS rule, count(*) FILTER (WHERE order_id IS NULL) AS failing FROM order_results
+  UNION ALL SELECT 'null_patient_id', count(*) FILTER (WHERE patient_id IS NULL) FROM order_results
+  UNION ALL SELECT 'resulted_before_ordered', count(*) FILTER (WHERE resulted_at < ordered_at) FROM order_results
+  UNION ALL SELECT 'updated_before_ordered', count(*) FILTER (WHERE updated_at < ordered_at) FROM order_results
+  UNION ALL SELECT 'duplicate_row', coalesce((SELECT failing FROM dups), 0)
+  UNION ALL SELECT 'code_over_limit', (SELECT failing FROM over)
+)
+"""

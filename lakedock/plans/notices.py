@@ -185,3 +185,27 @@ SELECT day, count(*) AS messages, max(lag) AS max_lag, count(*) FILTER (WHERE la
        (count(*) FILTER (WHERE lag > 3600))::DOUBLE / count(*) AS late_share
 FROM lags GROUP BY day
 """
+
+PARSE_NOTIFICATIONS_SQL = """
+SELECT message_id, received_at, publish_time, attributes.bucketId AS bucket_id, attributes.objectId AS object_id,
+       attributes.eventType AS event_type,
+       CASE WHEN regexp_full_match(attributes.objectGeneration, '[+-]?[0-9]+')
+            THEN try_cast(attributes.objectGeneration AS BIGINT) END AS generation,
+       'gs://' || attributes.bucketId || '/' || attributes.objectId AS object_uri
+FROM bucket_notices
+"""
+
+OBJECT_GENERATION_HISTORY_SQL = """
+WITH first AS (
+  SELECT message_id, arg_min_null(attributes, received_at) AS a FROM bucket_notices GROUP BY message_id
+)
+SELECT a.bucketId AS bucket_id, a.objectId AS object_id,
+       count(DISTINCT a.objectGeneration) FILTER (WHERE a.eventType = 'OBJECT_FINALIZE') AS generations,
+       count(*) FILTER (WHERE a.eventType = 'OBJECT_FINALIZE') AS finalizes,
+       count(*) FILTER (WHERE a.eventType = 'OBJECT_DELETE') AS deletes,
+       count(*) FILTER (WHERE a.eventType = 'OBJECT_ARCHIVE') AS archives,
+       count(*) FILTER (WHERE a.eventType = 'OBJECT_METADATA_UPDATE') AS metadata_updates,
+       min(try_cast(a.eventTime AS TIMESTAMPTZ)) FILTER (WHERE a.eventType = 'OBJECT_FINALIZE') AS first_write,
+       max(try_cast(a.eventTime AS TIMESTAMPTZ)) FILTER (WHERE a.eventType = 'OBJECT_FINALIZE') AS last_write
+FROM first GROUP BY 1, 2
+"""

@@ -195,3 +195,65 @@ def test_cardinality_profile_matches_python(spark, odd_dir):
         want = (len(pdf), len(pdf) - len(values), sum(v == "" for v in values),
                 sum(bool(pad.search(v)) for v in values), len(distinct), len(folded), 1 <= len(distinct) <= 15)
         assert got[name] == want, name
+
+
+def test_apply_and_validate_match_duckdb(spark, sf_dir, con):
+    assert_same(plans.apply_label_mappings(spark, sf_dir), con, plans.APPLY_LABEL_MAPPINGS_SQL)
+    assert_same(plans.validate_result_export(spark, sf_dir), con, plans.VALIDATE_RESULT_EXPORT_SQL)
+
+
+def test_collect_mappings_agree_with_fit(spark, sf_dir):
+    fitted = {(r["column_name"], r["value"]): r["code"] for r in plans.fit_label_mappings(spark, sf_dir).collect()}
+    collected = plans.collect_mappings(spark, sf_dir).collect()
+    assert sum(r["size"] for r in collected) == len(fitted)
+    for r in collected:
+        assert len(r["mapping"]) == r["size"]
+        for value, code in r["mapping"].items():
+            assert fitted[(r["column_name"], value)] == code
+
+
+def test_auto_encoding_matches_python(spark, odd_dir):
+    df = spark.read.parquet(f"{odd_dir}/order_results.parquet")
+    pdf = df.toPandas()
+    strings = [n for n, t in df.dtypes if t == "string"]
+    qualifying = [c for c in strings if 1 <= pdf[c].dropna().nunique() <= 15]
+    out = plans.label_encode_auto(spark, odd_dir)
+    assert out.columns[: len(qualifying)] == qualifying
+    got = out.select(*qualifying).toPandas()
+    for c in qualifying:
+        order = sorted(pdf[c].dropna().unique())
+        want = [None if v is None else order.index(v) for v in pdf[c].tolist()]
+        have = [None if v != v else int(v) for v in got[c].tolist()]
+        assert sorted(have, key=lambda x: (x is None, x)) == sorted(want, key=lambda x: (x is None, x))
+
+
+def test_screen_estimates_within_five_percent_and_decides_exactly(spark, sf_dir):
+    pdf = spark.read.parquet(f"{sf_dir}/order_results.parquet").toPandas()
+    for r in plans.approx_encoding_screen(spark, sf_dir).collect():
+        exact = pdf[r["column_name"]].dropna().nunique()
+        assert abs(r["approx_distinct"] - exact) <= 0.05 * exact + 1
+        assert r["qualifies"] == (1 <= exact <= 15)
+
+
+def test_weekly_drift_matches_python(spark, odd_dir):
+    import datetime as dt
+
+    pdf = spark.read.parquet(f"{odd_dir}/order_results.parquet").select("updated_at", *CODE_COLUMNS).toPandas()
+    pdf["week"] = [
+        (t.date() - dt.timedelta(days=t.weekday())) for t in pdf["updated_at"].dt.tz_localize(None)
+    ]
+    want = {}
+    for c in CODE_COLUMNS:
+        prev = None
+        for week in sorted(pdf["week"].unique()):
+            values = sorted(v for v in pdf.loc[pdf.week == week, c].dropna().unique())
+            if not 1 <= len(values) <= 15:
+                continue
+            codes = {v: i for i, v in enumerate(values)}
+            for v, code in codes.items():
+                before = prev.get(v) if prev else None
+                want[(c, week, v)] = (code, before, before is not None and before != code)
+            prev = codes
+    got = {(r["column_name"], r["week_start"], r["value"]): (r["code"], r["prev_code"], r["changed"])
+           for r in plans.mapping_drift_weekly(spark, odd_dir).collect()}
+    assert got == want
