@@ -67,7 +67,7 @@ def write_parquet(
     spark = df.sparkSession
     writer_opts = {"compression": codec}
     if not single_file:
-        df.write.mode("overwrite").options(**writer_opts).parquet(location)
+        df.write.mode("errorifexists").options(**writer_opts).parquet(location)
         return location
     staging = f"{location.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     df.repartition(1).write.mode("overwrite").options(**writer_opts).parquet(staging)
@@ -76,19 +76,28 @@ def write_parquet(
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
     fs, target = _fs(spark, f"{location.rstrip('/')}/{file_name}")
     _, part = _fs(spark, parts[0])
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(part, target):
-        raise RuntimeError(f"could not move {parts[0]} to {target}")
+    _replace(spark, part, target)
+    # The staging folder was made by this call; nothing else is removed.
     _, staged = _fs(spark, staging)
     fs.delete(staged, True)
     return target.toString()
 
 
+def _replace(spark: SparkSession, source, target) -> None:
+    """Move ``source`` to ``target`` in one rename that replaces an earlier file of that name."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context.rename(source, target, options)
+
+
 def write_json_lines(df: DataFrame, location: str) -> str:
     """Write one JSON object per row into ``.json`` files; nulls kept, timestamps as ISO-8601 UTC."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("ignoreNullFields", "false")
         .option("timeZone", "UTC")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")

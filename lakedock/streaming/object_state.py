@@ -83,8 +83,6 @@ class VersionedTable:
         return f"{self.location}/_committed"
 
     def committed(self) -> list[int]:
-        from lakedock.sources.sinks import path_exists
-
         if not path_exists(self.spark, self._log()):
             return []
         return sorted(r[0] for r in self.spark.read.schema("batch_id bigint").json(self._log()).collect())
