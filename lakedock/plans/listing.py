@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakedock.functions.common import data_suffix
+from lakedock.functions.paths import landing_key
 from lakedock.operators import listing as ops
 from lakedock.session import scratch_folder
 from lakedock.sources import sinks
+from lakedock.sources.folders import copy_files, list_files
 from lakedock.sources.landing import land_files
 from lakedock.sources.tables import file_bodies, remote_listing, transfer_log
 
@@ -66,6 +69,40 @@ def ingest(
     return spark.read.parquet(receipts_location).select(*RECEIPT_COLUMNS)
 
 
+def ingest_directory(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    receipts_location: str,
+    run_id: int,
+    prefix: str = "raw",
+) -> DataFrame:
+    """List one remote folder, keep its data files, copy each byte for byte and record receipts.
+
+    The listing does not descend into sub-folders and keeps names starting
+    with ``_`` or ``.`` and empty files.  Copies run in tasks, one filesystem
+    handle per task; every copy's outcome is written once before anything is
+    checked.  A failed copy fails the run before any receipt is written; the
+    receipts (one per copied file, with the worker that copied it) replace
+    only this run's receipts.
+    """
+    manifest = list_files(spark, source)
+    data = manifest.where(F.col("is_file") & data_suffix("name").isNotNull())
+    copies = data.select("name", "path", "size", "modified_at", landing_key("name", prefix).alias("landing_path"))
+    outcomes_path = scratch_folder(spark, "copied")
+    copy_files(copies, root).write.parquet(outcomes_path)
+    outcomes = spark.read.parquet(outcomes_path)
+    failed = outcomes.where(F.col("error").isNotNull()).limit(5).collect()
+    if failed:
+        raise IngestError("; ".join(f"{r['path']}: {r['error']}" for r in failed))
+    receipts = copies.join(outcomes.select("path", "bytes", "worker"), "path").select(
+        F.lit(run_id).cast("bigint").alias("run_id"), F.col("name").alias("entry_name"), "path", "landing_path",
+        "bytes", "worker", "modified_at", F.current_timestamp().alias("copied_at"),
+    )
+    write_receipts(receipts, receipts_location)
+    return spark.read.parquet(receipts_location).where(F.col("run_id") == F.lit(run_id))
+
+
 def ingest_remote_folders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land every listed data file under ``raw/`` in a fresh landing root and return the receipts."""
     root = scratch_folder(spark, "landing")
