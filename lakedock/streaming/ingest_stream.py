@@ -20,7 +20,7 @@ from lakedock.functions.paths import landing_key
 from lakedock.session import scratch_folder, table_path
 from lakedock.sources.landing import land_files
 from lakedock.sources.tables import REMOTE_LISTING_SCHEMA, file_bodies
-from lakedock.streaming.common import read_sink, run_to_end, stream_parquet, write_batch
+from lakedock.streaming.common import batch_folder, read_sink, run_to_end, stream_parquet, write_batch
 
 VERSION = ["host_alias", "remote_dir", "entry_name", "size_bytes", "modified_at"]
 RECEIPT_SCHEMA = (
@@ -71,7 +71,8 @@ def land_batch(
     )
     write_batch(recorded, receipts, batch_id)
     if on_landed is not None:
-        on_landed(read_sink(spark, receipts, RECEIPT_SCHEMA).where(F.col("status") == F.lit("landed")))
+        mine = spark.read.parquet(batch_folder(receipts, batch_id))
+        on_landed(mine.where(F.col("status") == F.lit("landed")))
 
 
 def run_ingest_stream(
@@ -85,8 +86,8 @@ def run_ingest_stream(
 ) -> DataFrame:
     """Run the watcher to the end of the available listings and return one row per landed version.
 
-    ``on_landed`` receives the landed receipts after each batch, for example
-    to delete the remote sources that are now safely copied.
+    ``on_landed`` receives each batch's landed receipts once they are
+    written, for example to remove remote sources the caller owns.
     """
     run_to_end(listing_stream, checkpoint, lambda b, i: land_batch(spark, b, bodies, root, receipts, i, on_landed=on_landed))
     receipts_df = read_sink(spark, receipts, RECEIPT_SCHEMA)
@@ -103,3 +104,47 @@ def stream_ingest_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_ingest_stream(
         spark, stream, file_bodies(spark, base_dir), f"{root}/landing", f"{root}/receipts", f"{root}/_checkpoint"
     )
+
+
+FOLDER_RECEIPT_SCHEMA = (
+    "name string, path string, size bigint, modified_at timestamp, landing_path string, bytes bigint, "
+    "status string, error string, worker string"
+)
+
+
+def run_folder_watch(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    receipts: str,
+    checkpoint: str,
+    prefix: str = "sftp",
+    on_landed: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Watch a real folder and land every file written or rewritten in it, whatever its suffix.
+
+    Each batch carries the files whose modification time is newer than the
+    last batch's, so a rewrite lands again and a restart lands nothing twice.
+    Copies stream bytes inside tasks; each batch's receipts (successes and
+    failures) are written under its batch id, then ``on_landed`` receives the
+    landed ones, for example to remove sources the caller owns.
+    """
+    from lakedock.sources.folders import copy_files, watch_folder
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        files = batch.select("name", "path", "size", "modified_at", landing_key("name", prefix).alias("landing_path"))
+        copied_at = f"{receipts.rstrip('/')}_copies/batch={batch_id}"
+        copy_files(files, root).write.mode("overwrite").parquet(copied_at)
+        copied = spark.read.parquet(copied_at).select("path", "bytes", "error", "worker")
+        recorded = files.join(copied, "path", "left").select(
+            "name", "path", "size", "modified_at", "landing_path", "bytes",
+            F.when(F.col("error").isNull() & F.col("bytes").isNotNull(), F.lit("landed")).otherwise(F.lit("failed")).alias("status"),
+            "error", "worker",
+        )
+        write_batch(recorded, receipts, batch_id)
+        if on_landed is not None:
+            mine = spark.read.parquet(batch_folder(receipts, batch_id))
+            on_landed(mine.where(F.col("status") == F.lit("landed")))
+
+    run_to_end(watch_folder(spark, source), checkpoint, handle)
+    return read_sink(spark, receipts, FOLDER_RECEIPT_SCHEMA)

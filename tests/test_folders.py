@@ -122,3 +122,29 @@ def test_csv_strings_keep_quoted_fields(spark, tmp_folder):
         f.write(b'a,b\n"x, ""y""","line\nbreak"\n')
     rows = folders.read_csv_strings(spark, path).collect()
     assert [tuple(r) for r in rows] == [('x, "y"', "line\nbreak")]
+
+
+def test_folder_watch_lands_each_version_once(spark, tmp_folder):
+    from lakedock.streaming.ingest_stream import run_folder_watch
+
+    folder = os.path.join(tmp_folder, "remote")
+    os.makedirs(folder)
+    root, receipts, ckpt = (os.path.join(tmp_folder, n) for n in ("landing", "receipts", "ckpt"))
+
+    def write(name, body, when):
+        path = os.path.join(folder, name)
+        with open(path, "wb") as f:
+            f.write(body)
+        os.utime(path, (when, when))
+
+    write("a.txt", b"one", 1_700_000_000)
+    write("_b.csv", b"", 1_700_000_001)
+    run_folder_watch(spark, folder, root, receipts, ckpt)
+    write("a.txt", b"two!", 1_700_000_050)
+    landed_batches = []
+    got = run_folder_watch(spark, folder, root, receipts, ckpt, on_landed=lambda r: landed_batches.append(r.count()))
+    rows = sorted((r["name"], r["size"], r["status"]) for r in got.collect())
+    assert rows == [("_b.csv", 0, "landed"), ("a.txt", 3, "landed"), ("a.txt", 4, "landed")]
+    with open(os.path.join(root, "sftp", "a.txt"), "rb") as f:
+        assert f.read() == b"two!"
+    assert landed_batches == [1]
