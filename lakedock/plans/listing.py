@@ -319,3 +319,39 @@ FROM parts p LEFT JOIN files f
  AND f.listed_at >= p.first_seen_at
 GROUP BY ALL
 """
+
+_RUNS = """
+runs AS (SELECT run_id, host_alias, remote_dir, min(listed_at) AS listed_at FROM remote_listing GROUP BY ALL),
+r AS (SELECT *, lag(run_id) OVER w AS prev, lead(run_id) OVER w AS nxt
+      FROM runs WINDOW w AS (PARTITION BY host_alias, remote_dir ORDER BY listed_at, run_id))"""
+
+REMOTE_FOLDER_CHANGES_SQL = f"""
+WITH e AS (SELECT * FROM remote_listing
+           QUALIFY row_number() OVER (PARTITION BY run_id, entry_name ORDER BY entry_id DESC) = 1),
+{_RUNS},
+cur AS (SELECT e.run_id, e.entry_name, e.entry_kind, e.size_bytes, e.modified_at
+        FROM e JOIN r USING (run_id) WHERE r.prev IS NOT NULL),
+old AS (SELECT r.nxt AS run_id, e.entry_name, e.entry_kind, e.size_bytes, e.modified_at
+        FROM e JOIN r USING (run_id) WHERE r.nxt IS NOT NULL),
+b AS (
+  SELECT coalesce(c.run_id, o.run_id) AS run_id, coalesce(c.entry_name, o.entry_name) AS entry_name,
+         CASE WHEN o.entry_name IS NULL THEN 'added' WHEN c.entry_name IS NULL THEN 'removed'
+              WHEN c.entry_kind IS DISTINCT FROM o.entry_kind OR c.size_bytes IS DISTINCT FROM o.size_bytes
+                   OR c.modified_at IS DISTINCT FROM o.modified_at THEN 'changed' END AS change,
+         CASE WHEN c.entry_name IS NOT NULL THEN c.size_bytes ELSE o.size_bytes END AS size_bytes,
+         CASE WHEN c.entry_name IS NOT NULL THEN c.modified_at ELSE o.modified_at END AS modified_at
+  FROM cur c FULL JOIN old o ON c.run_id = o.run_id AND c.entry_name = o.entry_name
+)
+SELECT b.run_id, runs.listed_at, runs.host_alias, runs.remote_dir, b.entry_name, b.change, b.size_bytes, b.modified_at
+FROM b JOIN runs USING (run_id) WHERE b.change IS NOT NULL
+"""
+
+INCREMENTAL_INGEST_CHANGES_SQL = f"""
+WITH f AS (SELECT * FROM {_DATA}
+           QUALIFY row_number() OVER (PARTITION BY run_id, entry_name ORDER BY entry_id DESC) = 1),
+{_RUNS}
+SELECT c.run_id, r.host_alias, r.remote_dir, c.entry_name, c.size_bytes, c.modified_at,
+       CASE WHEN p.entry_name IS NULL THEN 'new' ELSE 'changed' END AS change
+FROM f c JOIN r USING (run_id) LEFT JOIN f p ON p.run_id = r.prev AND p.entry_name = c.entry_name
+WHERE p.entry_name IS NULL OR p.size_bytes IS DISTINCT FROM c.size_bytes OR p.modified_at IS DISTINCT FROM c.modified_at
+"""

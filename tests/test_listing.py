@@ -35,6 +35,8 @@ CASES = [
     ("remote_folder_freshness", plans.REMOTE_FOLDER_FRESHNESS_SQL),
     ("partial_upload_completion", plans.PARTIAL_UPLOAD_COMPLETION_SQL),
     ("ingest_remote_folders", plans.INGEST_REMOTE_FOLDERS_SQL),
+    ("remote_folder_changes", plans.REMOTE_FOLDER_CHANGES_SQL),
+    ("incremental_ingest_changes", plans.INCREMENTAL_INGEST_CHANGES_SQL),
 ]
 
 
