@@ -209,3 +209,18 @@ SELECT a.bucketId AS bucket_id, a.objectId AS object_id,
        max(try_cast(a.eventTime AS TIMESTAMPTZ)) FILTER (WHERE a.eventType = 'OBJECT_FINALIZE') AS last_write
 FROM first GROUP BY 1, 2
 """
+
+TABLE_FOR_OBJECT_SQL = """
+WITH o AS (
+  SELECT DISTINCT attributes.objectId AS object_id,
+         CASE WHEN suffix(attributes.objectId, '.csv') THEN '.csv' ELSE '.parquet' END AS s
+  FROM bucket_notices
+  WHERE suffix(attributes.objectId, '.csv') OR suffix(attributes.objectId, '.parquet')
+), t AS (
+  SELECT object_id,
+         split_part(object_id[1:length(object_id) - length(s)], '/', 1) AS dataset,
+         replace(regexp_extract(object_id, '[^/]*$'), s, '') AS table_name
+  FROM o
+)
+SELECT object_id, dataset, table_name, regexp_replace(table_name, '[^A-Za-z0-9_]', '_', 'g') AS published_name FROM t
+"""
