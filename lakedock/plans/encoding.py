@@ -55,6 +55,25 @@ def encode_and_publish(
     return uri, encoded
 
 
+class ExportRejected(ValueError):
+    """An export failed a rule that holds the encode back."""
+
+
+HOLDING_RULES = ("code_over_limit",)
+"""Validation rules whose failure stops the encode; the others are reported only."""
+
+
+def check_export(export: DataFrame, columns: list[str] | None = None, holding=HOLDING_RULES) -> DataFrame:
+    """Validate an export and raise :class:`ExportRejected` if a holding rule fails; returns the report."""
+    report = profiling.validate_result_export(export, list(columns) if columns is not None else list(CODE_COLUMNS))
+    rows = report.collect()
+    checked = export.sparkSession.createDataFrame(rows, report.schema)
+    failed = [r for r in profiling.failing_rules(checked) if r in holding]
+    if failed:
+        raise ExportRejected(f"export held back: {', '.join(failed)} failed")
+    return checked
+
+
 def label_encode_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode the 16 listed code columns, publish ``encoded.parquet`` with its event, and read it back."""
     root = scratch_folder(spark, "landing")

@@ -257,3 +257,27 @@ def test_weekly_drift_matches_python(spark, odd_dir):
     got = {(r["column_name"], r["week_start"], r["value"]): (r["code"], r["prev_code"], r["changed"])
            for r in plans.mapping_drift_weekly(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_check_export_holds_back_wide_code_columns(spark, sf_dir):
+    df = spark.read.parquet(f"{sf_dir}/order_results.parquet")
+    report = {r["rule"]: r["passed"] for r in plans.check_export(df).collect()}
+    assert report["code_over_limit"]
+    wide = df.withColumn("HLN", df["order_code"])
+    with pytest.raises(plans.ExportRejected, match="code_over_limit"):
+        plans.check_export(wide)
+
+
+def test_each_export_encoded_alone_and_failures_reported(spark, sf_dir, tmp_folder):
+    from lakedock.plans import csvfiles
+    from lakedock.sources.tables import file_bodies, remote_listing
+
+    exports = csvfiles.parquet_exports(remote_listing(spark, sf_dir), file_bodies(spark, sf_dir), "result.parquet")
+    ids = sorted(r[0] for r in exports.select("content_id").limit(2).collect())
+    folder = csvfiles.land_exports(spark, exports.where(exports.content_id.isin(ids)))
+    out = csvfiles.write_encoded_exports(spark, folder, f"{tmp_folder}/encoded", ids + [-1])
+    got = {r["content_id"]: r for r in out.collect()}
+    for cid in ids:
+        assert got[cid]["status"] == "encoded"
+        assert spark.read.parquet(got[cid]["uri"]).count() == spark.read.parquet(f"{folder}/content_id={cid}").count()
+    assert got[-1]["status"] == "failed" and got[-1]["error"]
