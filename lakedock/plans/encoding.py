@@ -276,7 +276,7 @@ APPLY_LABEL_MAPPINGS_SQL = (
 )
 
 VALIDATE_RESULT_EXPORT_SQL = f"""
-WITH dups AS (SELECT sum(n - 1) AS failing FROM (SELECT count(*) AS n FROM order_results GROUP BY {_ORDER_COLUMNS})),
+WITH dups AS (SELECT sum(n - 1)::BIGINT AS failing FROM (SELECT count(*) AS n FROM order_results GROUP BY {_ORDER_COLUMNS})),
 over AS (SELECT count(*) AS failing FROM (SELECT column_name FROM ({_CODE_PAIRS}) GROUP BY column_name
                                           HAVING count(DISTINCT value) > 15))
 SELECT rule, failing, failing = 0 AS passed FROM (
