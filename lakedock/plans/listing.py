@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakedock.functions.common import data_suffix
+from lakedock.functions.common import data_suffix, utc_date
 from lakedock.functions.paths import landing_key
 from lakedock.operators import listing as ops
 from lakedock.session import scratch_folder
@@ -26,15 +26,41 @@ class IngestError(RuntimeError):
     """A copy failed, so the run failed."""
 
 
-def write_receipts(receipts: DataFrame, location: str) -> None:
-    """Append receipts partitioned by ``run_id``; writing a run again replaces only that run's receipts."""
+def write_receipts(receipts: DataFrame, location: str, time_column: str = "listed_at") -> None:
+    """Record receipts tagged with ``run_id``; writing a run again replaces only that run's receipts.
+
+    Receipts are partitioned by the UTC day of ``time_column``, so a day's runs
+    share one partition rather than one each.  A write reads the days it
+    touches (and any day holding an earlier write of its runs), drops the runs
+    it brings, adds its receipts, stages the result and replaces just those
+    day partitions.
+    """
+    spark = receipts.sparkSession
+    tagged = receipts.withColumn("day", utc_date(time_column))
+    if sinks.path_exists(spark, location):
+        runs = tagged.select("run_id").distinct()
+        existing = spark.read.schema(tagged.schema).parquet(location)
+        # Days holding an earlier write of these runs are rewritten too.
+        earlier = existing.select("run_id", "day").join(runs, "run_id", "left_semi").select("day")
+        days = [r[0] for r in tagged.select("day").union(earlier).distinct().collect()]
+        current = existing.where(F.col("day").isin(days))
+        kept = current.join(runs, "run_id", "left_anti")
+        merged = kept.unionByName(tagged)
+    else:
+        merged = tagged
+    # Stage first: the overwrite must not read the partitions it replaces.
+    staged = scratch_folder(spark, "receipts-staging")
+    merged.write.parquet(staged)
     (
-        receipts.repartition("run_id")
+        spark.read.parquet(staged)
+        .repartition("day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
+        .partitionBy("day")
         .parquet(location)
     )
+    fs, path = sinks.hadoop_path(spark, staged)
+    fs.delete(path, True)
 
 
 def ingest(
@@ -99,8 +125,8 @@ def ingest_directory(
         F.lit(run_id).cast("bigint").alias("run_id"), F.col("name").alias("entry_name"), "path", "landing_path",
         "bytes", "worker", "modified_at", F.current_timestamp().alias("copied_at"),
     )
-    write_receipts(receipts, receipts_location)
-    return spark.read.parquet(receipts_location).where(F.col("run_id") == F.lit(run_id))
+    write_receipts(receipts, receipts_location, time_column="copied_at")
+    return spark.read.parquet(receipts_location).where(F.col("run_id") == F.lit(run_id)).drop("day")
 
 
 def ingest_remote_folders(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -151,3 +151,14 @@ def test_event_generations_increase(spark, sf_dir):
     bad = events.withColumn("prev", F.lag("generation").over(w)).where(F.col("prev") >= F.col("generation"))
     assert bad.count() == 0
     assert events.select("run_id", "object_id").distinct().count() == events.count()
+
+
+def test_receipts_rerun_on_another_day_replaces_the_run(spark, tmp_folder):
+    schema = "run_id bigint, entry_name string, copied_at timestamp"
+    at = os.path.join(tmp_folder, "receipts")
+    day1 = dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc)
+    day2 = day1 + dt.timedelta(days=1)
+    plans.write_receipts(spark.createDataFrame([(1, "a.csv", day1), (2, "b.csv", day1)], schema), at, "copied_at")
+    plans.write_receipts(spark.createDataFrame([(1, "a2.csv", day2)], schema), at, "copied_at")
+    got = sorted((r["run_id"], r["entry_name"]) for r in spark.read.parquet(at).collect())
+    assert got == [(1, "a2.csv"), (2, "b.csv")]
