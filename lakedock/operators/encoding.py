@@ -71,7 +71,8 @@ def unpivot_strings(df: DataFrame, columns: list[str] | None = None) -> DataFram
     cols = list(columns) if columns is not None else string_columns(df)
     if not cols:
         return _empty_pairs(df)
-    narrow = df.select(*[_column(c).cast("string").alias(c) for c in cols])
+    # Values compare byte for byte (code-point order), whatever collation a column carries.
+    narrow = df.select(*[F.collate(_column(c).cast("string"), "UTF8_BINARY").alias(c) for c in cols])
     pairs = narrow.unpivot([], [_column(c) for c in cols], "column_name", "value")
     return pairs.where(F.col("value").isNotNull())
 
@@ -223,7 +224,7 @@ def apply_label_mappings(
         c = _column(name)
         if name in targets:
             if isinstance(types[name], StringType):
-                c = encode_column(c, mapping.get(name, {}), unknown)
+                c = encode_column(F.collate(c, "UTF8_BINARY"), mapping.get(name, {}), unknown)
             else:
                 c = c.cast("bigint")
         out.append(c.alias(name))

@@ -281,3 +281,10 @@ def test_each_export_encoded_alone_and_failures_reported(spark, sf_dir, tmp_fold
         assert got[cid]["status"] == "encoded"
         assert spark.read.parquet(got[cid]["uri"]).count() == spark.read.parquet(f"{folder}/content_id={cid}").count()
     assert got[-1]["status"] == "failed" and got[-1]["error"]
+
+
+def test_case_insensitive_collation_does_not_merge_values(spark):
+    df = spark.createDataFrame([("a",), ("A",), ("b",)], "c string").selectExpr("collate(c, 'UTF8_LCASE') AS c")
+    out = enc.label_encode(df).frame
+    assert sorted(r[0] for r in out.collect()) == [0, 1, 2]
+    assert {r["value"] for r in enc.fit_label_mappings(df).collect()} == {"a", "A", "b"}
