@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,23 @@ def write_parquet(
         raise ValueError(f"unsupported Parquet codec {codec!r}; use one of {', '.join(CODECS)}")
     spark = df.sparkSession
     writer_opts = {"compression": codec}
+    with micros_timestamps(spark):
+        return _write_parquet(spark, df, location, writer_opts, single_file, file_name)
+
+
+@contextmanager
+def micros_timestamps(spark: SparkSession):
+    """Write timestamps as standard microsecond Parquet timestamps, not legacy INT96, for this write."""
+    key = "spark.sql.parquet.outputTimestampType"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def _write_parquet(spark: SparkSession, df: DataFrame, location: str, writer_opts: dict, single_file: bool, file_name: str) -> str:
     if not single_file:
         df.write.mode("errorifexists").options(**writer_opts).parquet(location)
         return location
