@@ -108,6 +108,10 @@ def test_single_csv_load_types_replaces_and_keeps_old_on_failure(spark, tmp_fold
     with open(second, "wb") as f:
         f.write(b"name\nx\ny\n")
     assert loads.load_csv_table(spark, second, "csvtest", "t", versions).dtypes == [("name", "string")]
+    bracketed = os.path.join(src, "br[1].csv")
+    with open(bracketed, "wb") as f:
+        f.write(b"k\n1\n2\n3\n")
+    assert loads.load_csv_table(spark, bracketed, "csvtest", "br", versions).count() == 3
     bad = os.path.join(src, "bad.csv")
     with open(bad, "wb") as f:
         f.write(b"a,b\n1,2,3\n")
