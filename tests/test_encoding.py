@@ -288,3 +288,11 @@ def test_case_insensitive_collation_does_not_merge_values(spark):
     out = enc.label_encode(df).frame
     assert sorted(r[0] for r in out.collect()) == [0, 1, 2]
     assert {r["value"] for r in enc.fit_label_mappings(df).collect()} == {"a", "A", "b"}
+
+
+def test_column_without_values_in_the_fit_maps_later_values_to_minus_one(spark):
+    fit = spark.createDataFrame([(None, "a"), (None, "b")], "c string, d string")
+    mapping, cols = enc.fit_mapping(fit, columns=["c", "d"])
+    later = spark.createDataFrame([("x", "b"), (None, "z")], "c string, d string")
+    got = [tuple(r) for r in enc.apply_label_mappings(later, mapping, cols).collect()]
+    assert got == [(-1, 1), (None, -1)]
