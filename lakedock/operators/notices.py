@@ -148,7 +148,8 @@ def first_deliveries(df: DataFrame) -> DataFrame:
     """One row per ``message_id``: its earliest delivery, with ``deliveries`` counting all rows.
 
     Rows equal in ``(message_id, received_at)`` are copies, so the choice does
-    not depend on row order.
+    not depend on row order.  Callers pass only the columns they use: every
+    column passed travels through the shuffle.
     """
     row = F.struct(*[F.col(c) for c in df.columns])
     grouped = df.groupBy("message_id").agg(
@@ -158,7 +159,8 @@ def first_deliveries(df: DataFrame) -> DataFrame:
 
 
 def dedupe_notifications(df: DataFrame) -> DataFrame:
-    first = first_deliveries(df)
+    # The payload is not needed here, so it never enters the shuffle.
+    first = first_deliveries(df.select("message_id", "received_at", "publish_time", "attributes"))
     return first.select(
         "message_id",
         "received_at",
@@ -172,7 +174,7 @@ def dedupe_notifications(df: DataFrame) -> DataFrame:
 
 def object_events(df: DataFrame) -> DataFrame:
     """Distinct messages as typed object events, with the payload size."""
-    first = first_deliveries(df)
+    first = first_deliveries(df.select("message_id", "received_at", "attributes", "data"))
     payload = nf.parse_payload("data")
     return first.select(
         "message_id",
@@ -432,7 +434,7 @@ def verify_landed_checksums(notices: DataFrame, listing: DataFrame, bodies: Data
         .distinct()
         .withColumn("found", F.lit(True))
     )
-    first = first_deliveries(notices)
+    first = first_deliveries(notices.select("message_id", "received_at", "attributes", "data"))
     finals = first.where(
         (nf.event_type() == F.lit(nf.FINALIZE)) & nf.object_id().startswith(prefix)
     )
