@@ -7,6 +7,8 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakedock.operators import encoding as enc
@@ -157,3 +159,39 @@ def test_route_and_load_one_outcome_per_message(spark, small_dir, tmp_folder, up
     routed = notice_ops.route_events(notices).where(F.col("action") != "ignore").select("message_id").distinct()
     assert got.count() == routed.count() == got.select("message_id").distinct().count()
     assert set(r[0] for r in got.select("status").distinct().collect()) <= {"loaded", "encoded", "failed"}
+
+
+DELIVERY = st.tuples(st.sampled_from(["o1", "o2", None]), st.sampled_from(["1", "2"]), st.integers(0, 300))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(DELIVERY, min_size=1, max_size=30), st.integers(0, 30))
+def test_dedupe_fold_across_batches_matches_replay(spark, deliveries, cut):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = sorted(
+        ((f"m{i}", t0 + dt.timedelta(minutes=m), obj, gen) for i, (obj, gen, m) in enumerate(deliveries)),
+        key=lambda r: (r[1], r[0]),
+    )
+    schema = "message_id string, received_at timestamp, object_id string, generation string"
+
+    def ids(part):
+        df = spark.createDataFrame(part, schema)
+        return df.select(
+            "message_id", "received_at", F.unix_micros("received_at").alias("received_us"),
+            F.lit("b").alias("bucket_id"), "object_id", "generation", F.lit("OBJECT_FINALIZE").alias("event_type"),
+        )
+
+    kept, state = dedupe.keep_rows(ids(rows[:cut]), None)
+    first = {r["message_id"] for r in kept.collect()}
+    state = spark.createDataFrame(state.collect(), state.schema)
+    kept2, _ = dedupe.keep_rows(ids(rows[cut:]), state)
+    got = first | {r["message_id"] for r in kept2.collect()}
+    last, want = {}, set()
+    for mid, at, obj, gen in rows:
+        key = (obj, gen)
+        if key not in last or (at - last[key]).total_seconds() > 3600:
+            last[key] = at
+            want.add(mid)
+    assert got == want
