@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from lakedock.plans import orders as plans
 from lakedock.sources.tables import order_results
@@ -31,3 +33,28 @@ def test_daily_merge_equals_end_state_and_reruns_change_nothing(spark, odd_dir,
     assert rows_of_spark(merged.select(*expected.columns)) == rows_of_spark(expected)
     again = plans.upsert_batches(spark, rows, location)
     assert rows_of_spark(again.select(*expected.columns)) == rows_of_spark(expected)
+
+
+ROW = st.tuples(st.integers(1, 4), st.integers(0, 3), st.integers(0, 2), st.integers(0, 23))
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(ROW, min_size=1, max_size=20))
+def test_daily_merges_equal_one_pass_and_repeats_change_nothing(spark, rows):
+    import datetime as dt
+
+    from lakedock.operators import orders as ops
+
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    data = [(o, s, t0 + dt.timedelta(days=d, hours=h), 100 + o, f"v{s}") for o, s, d, h in rows]
+    schema = "order_id bigint, result_seq int, updated_at timestamp, patient_id bigint, result_status_common_key string"
+    df = spark.createDataFrame(data, schema)
+    cols = ["order_id", "result_seq", "updated_at", "patient_id", "result_status_common_key"]
+    current = None
+    for day in sorted({r[2].date() for r in data}):
+        batch = df.where(ops.batch_day() == day)
+        for _ in range(2):
+            merged = ops.merge_versions(current, batch, day, cols)
+            current = spark.createDataFrame(merged.collect(), merged.schema)
+    want = ops.current_orders(df, cols)
+    assert rows_of_spark(current.drop("last_batch").select(*want.columns)) == rows_of_spark(want)
