@@ -102,7 +102,9 @@ class BucketedTable:
     """A keyed table stored in hash buckets; a batch rewrites only the buckets its keys fall in.
 
     Rows are full per-key values, so replacing a key's row is idempotent and a
-    replayed batch leaves the table as the first attempt did.
+    replayed batch leaves the table as the first attempt did.  ``buckets`` is
+    part of the table's layout: keep it fixed for the life of a table, since a
+    different count would place a key's new row in another bucket than its old one.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str, key: list[str], buckets: int = 64):
