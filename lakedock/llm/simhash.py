@@ -21,7 +21,7 @@ from itertools import chain, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakedock.llm.common import connected_components, cut
@@ -56,16 +56,16 @@ def fingerprint(text: bytes | None, shingle_words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``[doc_id, fp bigint]`` for every row; null and empty texts get 0."""
+    """``[doc_id, text_hash, fp bigint]`` for every row; null and empty texts have fingerprint 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.fromiter((fingerprint(x.as_py(), shingle_words) for x in batch.column(1)), "<u8", len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view("<i8"))], ["doc_id", "fp"])
+            found = np.fromiter((fingerprint(x.as_py(), shingle_words) for x in batch.column("text")), "<u8", len(batch))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found.view("<i8"))], ["doc_id", "text_hash", "fp"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(run, f"doc_id {kind}, fp bigint")
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).cast("binary").alias("text"))
+    return rows.mapInArrow(run, f"doc_id {kind}, text_hash bigint, fp bigint")
 
 
 def band_masks(bands: int, shared: int) -> list[int]:
@@ -135,6 +135,14 @@ def near_links(distinct: DataFrame, max_distance: int = 4, bands: int = 6) -> Da
     )
 
 
+def rooted(marked: DataFrame, max_distance: int, bands: int) -> DataFrame:
+    """``[fp, root, least]``: each distinct fingerprint, one that stands for its component, and its smallest ``[doc_id, text_hash]``."""
+    id_last = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    distinct = cut(marked.groupBy("fp").agg(F.min(id_last).alias("least")))
+    roots = connected_components(near_links(distinct.select("fp"), max_distance, bands))
+    return distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, bands: int = 6,
     id_col: str = "doc_id", text_col: str = "text",
@@ -147,16 +155,25 @@ def near_duplicates(
     other.  Repeated rows each keep a row; an empty table gives an empty result.
     """
     marked = cut(fingerprints(docs, shingle_words, id_col, text_col))
-    distinct = cut(marked.groupBy("fp").agg(F.min("doc_id").alias("least")))
-    roots = connected_components(near_links(distinct.select("fp"), max_distance, bands))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select(
-        "fp", "least", F.coalesce("root", "fp").alias("root"))
-    least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    classes = rooted.join(least, "root").select("fp", "component_id")
-    return marked.join(classes, "fp").select(
+    found = rooted(marked, max_distance, bands)
+    least = found.groupBy("root").agg(F.min("least").getField("doc_id").alias("component_id"))
+    return marked.join(found.join(least, "root"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def one_of_each(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, bands: int = 6,
+    id_col: str = "doc_id", text_col: str = "text",
+) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates: the one of the smallest id, those without an id last."""
+    found = rooted(cut(fingerprints(docs, shingle_words, id_col, text_col)), max_distance, bands)
+    kept = found.groupBy("root").agg(F.min("least").alias("kept")).select("kept.doc_id", "kept.text_hash")
+    text_hash = F.xxhash64(docs[text_col])
+    rows = docs.join(kept, docs[id_col].eqNullSafe(kept.doc_id) & (text_hash == kept.text_hash), "left_semi")
+    again = Window.partitionBy(id_col, F.xxhash64(text_col)).orderBy(F.lit(0))
+    return rows.select("*", F.row_number().over(again).alias("_again")).where("_again = 1").drop("_again")
+
+
 def simhash_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group all documents whose 4-word SimHash fingerprints differ in at most 4 bits."""
     return near_duplicates(spark.read.parquet(table_path(base_dir, "documents")))

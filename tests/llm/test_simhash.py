@@ -6,7 +6,7 @@ import random
 
 import xxhash
 
-from lakedock.llm.simhash import fingerprint, near_duplicates, near_links
+from lakedock.llm.simhash import fingerprint, near_duplicates, near_links, one_of_each
 
 
 def plain_fingerprint(text):
@@ -71,3 +71,11 @@ def test_empty_and_repeated_rows(spark):
     rows = [(5, "same words here"), (5, "same words here"), (None, "same words here")]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert [r.component_id for r in got] == [5, 5, 5]
+
+
+def test_one_document_of_each_group_stays(spark):
+    rows = invented_texts()
+    docs = spark.createDataFrame([*rows, rows[9], rows[9], (None, "a text all alone"), (None, "another one alone")], "doc_id bigint, text string")
+    kept = [tuple(r) for r in one_of_each(docs).collect()]
+    first = {c for *_, c in plain_components(rows)}
+    assert sorted((i for i, _ in kept if i is not None)) == sorted(first) and len(kept) == len(first) + 2
