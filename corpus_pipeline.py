@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.llm.decontamination import benchmark_matches
-from lakedock.llm.mixing import mix
+from lakedock.llm.mixing import mix, word_count
 from lakedock.llm.simhash import one_of_each
 from lakedock.llm.token_output import load_encoding, write_shards
 from lakedock.llm.toxicity import fit_toxicity, labelled_documents, toxicity
@@ -38,7 +38,7 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """As many words as before, shared by the sources 3, 1, 2 in turn; a document taken twice is there twice."""
-    taken, _ = mix(docs, F.array("source"), total_share=1.0)
+    taken, _ = mix(docs, F.array("source"), word_count("text"), total_share=1.0)
     return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("mix_copies"))).alias("_copy")).where("_copy > 0").drop("_copy")
 
 

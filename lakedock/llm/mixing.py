@@ -102,29 +102,30 @@ def cuts(sized: DataFrame, extra: DataFrame) -> DataFrame:
     return last.join(filler, "members", "left").select("members", "last", "filler")
 
 
-def seeded_order(seed: int, id_col: str, text_col: str) -> Column:
-    """A document's place in the random order: equal rows share it."""
-    return F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
+def word_count(text: Column | str) -> Column:
+    """Number of words, parted by ASCII white space; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("bigint")
 
 
 def mix(
-    docs: DataFrame, sources: Column, weights: Sequence[float] = (3, 1, 2), total_share: float = 1.5, passes: int = 2,
-    seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, sources: Column, size: Column, weights: Sequence[float] = (3, 1, 2), total_share: float = 1.5,
+    passes: int = 2, seed: int = 0, id_col: str = "doc_id",
 ) -> tuple[DataFrame, DataFrame]:
     """How often each document is taken, and what each source gets.
 
-    ``sources`` is an array column: the sources a document belongs to.  Sorted
-    by code point, null last, they weigh ``weights``, repeating, and share
-    ``total_share`` of all words; no source gets more than ``passes`` times its
-    size.  Returns ``docs`` with ``mix_size`` and ``mix_copies`` added, and
-    ``[source, source_size, target]``.  A null text has no words; documents
-    without words follow the same random order.  Equal rows are taken alike.
+    ``sources`` is an array column: the sources a document belongs to; ``size``
+    is its number of words.  Sorted by code point, null last, sources weigh
+    ``weights``, repeating, and share ``total_share`` of all words; none gets
+    more than ``passes`` times its size.  Returns ``docs`` with ``mix_copies``
+    added, and ``[source, source_size, target]``.  The random order follows the
+    id, so rows with the same id or none are taken alike; documents without
+    words follow the same order.
     """
     spark = docs.sparkSession
     members = F.to_json(F.struct(F.array_sort(F.array_distinct(sources)).alias("s")), {"ignoreNullFields": "false"})
-    size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORDS)), F.lit(0)).cast("bigint")
+    order = F.xxhash64(F.lit(seed), F.col(id_col))
     sized = cut(docs.select(
-        members.alias("members"), sources.alias("sources"), size.alias("size"), seeded_order(seed, id_col, text_col).alias("order")))
+        members.alias("members"), sources.alias("sources"), size.alias("size"), order.alias("order")))
     sets = sized.groupBy("members").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).collect()
     names = sorted({s for r in sets for s in r.sources}, key=lambda s: (s is None, s or ""))
     number = {s: i for i, s in enumerate(names)}
@@ -136,11 +137,10 @@ def mix(
     plan = spark.createDataFrame(whole, "members string, laps bigint, extra bigint")
     plan = plan.select("members", "laps").join(cuts(sized, plan.select("members", "extra")), "members", "left")
     plan = spark.createDataFrame(plan.collect(), "mix_members string, mix_laps bigint, mix_last bigint, mix_filler bigint")
-    order = F.col("mix_order")
-    more = F.coalesce((order <= F.col("mix_last")) | F.coalesce(order == F.col("mix_filler"), F.lit(False)), F.lit(False))
+    place = F.col("mix_order")
+    more = F.coalesce((place <= F.col("mix_last")) | F.coalesce(place == F.col("mix_filler"), F.lit(False)), F.lit(False))
     taken = (
-        docs.withColumns({"mix_members": members, "mix_size": size, "mix_order": seeded_order(seed, id_col, text_col)})
-        .join(F.broadcast(plan), "mix_members", "left")
+        docs.withColumns({"mix_members": members, "mix_order": order}).join(F.broadcast(plan), "mix_members", "left")
         .withColumn("mix_copies", F.col("mix_laps") + more.cast("bigint"))
         .drop("mix_members", "mix_order", "mix_laps", "mix_last", "mix_filler")
     )
@@ -149,9 +149,9 @@ def mix(
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The words each document gives to a mix of one and a half times all words, sources weighing 3, 1, 2 in turn."""
-    docs = spark.read.parquet(table_path(base_dir, "documents")).select("doc_id", "text", "source")
-    taken, sources = mix(docs, F.array("source"))
+    docs = spark.read.parquet(table_path(base_dir, "documents"))
+    sized = cut(docs.select("doc_id", "source", word_count("text").alias("size")))
+    taken, sources = mix(sized, F.array("source"), F.col("size"))
     sources = F.broadcast(sources.withColumnRenamed("source", "of"))
     return taken.join(sources, F.col("source").eqNullSafe(F.col("of")), "left").select(
-        "doc_id", F.col("mix_size").alias("size"), "source_size", "target",
-        (F.col("mix_size") * F.col("mix_copies")).alias("taken"), "source")
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("mix_copies")).alias("taken"), "source")

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lakedock.llm.mixing import mix, mixed_documents, route, targets
+from lakedock.llm.mixing import mix, mixed_documents, route, targets, word_count
 
 
 def test_targets_reshare_what_a_source_cannot_give():
@@ -48,9 +48,9 @@ def test_sources_come_near_their_targets(spark, sf_dir):
 def test_overlapping_null_and_empty(spark):
     rows = [(i, "word " * (i % 7), [None, "a", "b"][: 1 + i % 3]) for i in range(300)] + [(300, None, ["a"]), (300, None, ["a"])]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, of array<string>").withColumn("size", F.lit("x"))
-    taken, sources = mix(docs, F.col("of"), total_share=1)
+    taken, sources = mix(docs, F.col("of"), word_count("text"), total_share=1)
     assert taken.count() == len(rows) and [s.source for s in sources.collect()] == ["a", "b", None]
-    given = taken.agg(F.sum(F.col("mix_size") * F.col("mix_copies"))).first()[0]
+    given = taken.agg(F.sum(word_count("text") * F.col("mix_copies"))).first()[0]
     assert given == pytest.approx(sum(i % 7 for i in range(300)), rel=0.02)
-    empty, _ = mix(docs.limit(0), F.col("of"))
+    empty, _ = mix(docs.limit(0), F.col("of"), word_count("text"))
     assert empty.collect() == []
