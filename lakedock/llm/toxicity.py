@@ -142,19 +142,16 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
-def fit_toxicity(labelled: DataFrame, per_class: int = 4000, order: int = 5) -> ToxicityModel:
-    """Fit on ``labelled [key, text, toxic]``: at most ``per_class`` documents of each label, chosen by a hash of the key.
+def fit_toxicity(labelled: DataFrame, order: int = 5) -> ToxicityModel:
+    """Fit on ``labelled [key, text, toxic]``, a sample that one machine can count.
 
     Letter counts take each word once a document.  The logistic fit sees every
     document through models of the other half of the sample, so it learns how
     far to trust words that a model has not met.  Rows with a null label or text
     are left out.  Without documents of both labels every text scores 0.5.
     """
-    rows = labelled.where("text is not null and toxic in (0, 1)").select(
-        "text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64(F.lit("toxicity"), "key").alias("at"))
-    sample = rows.where("toxic = 1").orderBy("at").limit(per_class).unionByName(
-        rows.where("toxic = 0").orderBy("at").limit(per_class)
-    ).withColumn("half", F.pmod(F.xxhash64("at"), F.lit(2)).cast("int")).persist()
+    sample = labelled.where("text is not null and toxic in (0, 1)").select(
+        "text", F.col("toxic").cast("int").alias("toxic"), F.pmod(F.xxhash64("key"), F.lit(2)).cast("int").alias("half")).persist()
     counts = [F.sum(((F.col("half") == h) & (F.col("toxic") == t)).cast("int")) for h in (0, 1) for t in (1, 0)]
     words = (
         sample.select("toxic", "half", F.explode(F.array_distinct(F.split(F.lower("text"), WORD_GAP))).alias("word"))
@@ -192,10 +189,15 @@ def held_out(key: Column | str) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 3 == 1, F.lit(True))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``[key, text, toxic]`` of the labelled documents that are not held out."""
-    marks = labels.select("doc_id", "toxic").where("toxic is not null").where(~held_out("doc_id"))
-    return docs.select("doc_id", "text").join(marks, "doc_id").select(F.col("doc_id").alias("key"), "text", "toxic")
+def labelled_documents(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> DataFrame:
+    """``[key, text, toxic]`` of at most ``per_class`` documents of each label, chosen by a hash of their id.
+
+    Held-out documents are left out.  Only the chosen ids are sent to the
+    documents, whose texts stay where they are.
+    """
+    marks = labels.where(~held_out("doc_id")).select(F.col("doc_id").alias("key"), "toxic")
+    chosen = [marks.where(F.col("toxic") == label).orderBy(F.xxhash64("key"), "key").limit(per_class) for label in (0, 1)]
+    return docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), F.col("doc_id") == F.col("key")).drop("doc_id")
 
 
 def document_toxicity(spark: SparkSession, base_dir: str, threshold: float = 0.7) -> DataFrame:
