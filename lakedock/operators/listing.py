@@ -375,11 +375,11 @@ def partial_upload_completion(listing: DataFrame) -> DataFrame:
         F.min("listed_at").alias("first_seen_at"),
         F.count(F.lit(1)).alias("sightings"),
     ).withColumn("final_name", F.expr(f"substring(entry_name, 1, length(entry_name) - {len(PARTIAL_SUFFIX)})"))
-    finals = files.select(*FOLDER, F.col("entry_name").alias("final_name"), F.col("run_id").alias("f_run"),
-                          F.col("listed_at").alias("f_listed"))
-    j = parts.join(finals, [*FOLDER, "final_name"], "left").where(
-        F.col("f_listed").isNull() | (F.col("f_listed") >= F.col("first_seen_at"))
-    )
+    finals = files.select(*[F.col(c).alias(f"f_{c}") for c in FOLDER], F.col("entry_name").alias("f_name"),
+                          F.col("run_id").alias("f_run"), F.col("listed_at").alias("f_listed"))
+    same = [F.col(c) == F.col(f"f_{c}") for c in FOLDER]
+    later = F.col("f_listed") >= F.col("first_seen_at")
+    j = parts.join(finals, [*same, F.col("final_name") == F.col("f_name"), later], "left")
     out = j.groupBy(*FOLDER, "entry_name", "final_name", "first_run_id", "first_seen_at", "sightings").agg(
         F.min_by("f_run", F.struct("f_listed", "f_run")).alias("completed_run_id"),
         F.min("f_listed").alias("completed_at"),

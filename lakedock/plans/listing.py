@@ -11,7 +11,7 @@ from lakedock.operators import listing as ops
 from lakedock.session import scratch_folder
 from lakedock.sources import sinks
 from lakedock.sources.folders import copy_files, list_files
-from lakedock.sources.landing import land_files
+from lakedock.sources.landing import copy_versions, place_versions
 from lakedock.sources.tables import file_bodies, remote_listing, transfer_log
 
 LANDING_ROOT = "lz"
@@ -74,24 +74,29 @@ def ingest(
 ) -> DataFrame:
     """Land every data file the runs list under ``<root>/<prefix>/`` and record receipts.
 
-    Copies of one path by several runs collapse to the one that ends up in
-    place (the latest ``listed_at``, then the highest ``entry_id``), which is
-    the state replaying the runs in order leaves.  The copy outcomes are
-    written to the shared folder once, so no later action copies again; a
-    failed copy raises :class:`IngestError` before any receipt is written.
-    Receipts (and events) are appended only after the files are in place.
+    Every run copies every file it lists.  Copies arrive under names of their
+    own, in parallel, and then take their landing paths in the order of
+    ``listed_at`` and ``entry_id``.  Receipts (and events) are appended only
+    after that.  A failed copy fails its run, which leaves no file in place and
+    no receipt; the other runs are recorded before :class:`IngestError` names
+    the table that holds every copy's outcome.  An entry without a
+    ``content_id`` has no bytes to copy and only gets its receipt.
     """
     receipts = ops.run_receipts(listing, prefix)
-    finals = ops.final_copies(receipts).select("landing_path", "content_id")
-    outcomes_path = scratch_folder(spark, "landed")
-    land_files(finals, bodies, root, fail_fast=False).write.parquet(outcomes_path)
-    outcomes = spark.read.parquet(outcomes_path)
-    failed = outcomes.where(F.col("error").isNotNull()).limit(5).collect()
-    if failed:
-        raise IngestError("; ".join(f"{r['landing_path']}: {r['error']}" for r in failed))
-    write_receipts(receipts.select(*RECEIPT_COLUMNS), receipts_location)
-    if events_folder is not None:
-        sinks.append_events(ops.file_events(receipts), events_folder)
+    outcomes = scratch_folder(spark, "landed")
+    named = receipts.where(F.col("content_id").isNotNull()).withColumn("copy_id", F.concat_ws("-", "run_id", F.sha2("entry_name", 256)))
+    copied = copy_versions(named, bodies, root, outcomes)
+    failed = copied.where(F.col("error").isNotNull())
+    failures = failed.count()
+    if failures:
+        failed_runs = failed.select("run_id").distinct()
+        copied, receipts = (df.join(failed_runs, "run_id", "left_anti") for df in (copied, receipts))
+    if place_versions(copied, root, ["listed_at", "entry_id"]) or not failures:
+        write_receipts(receipts.select(*RECEIPT_COLUMNS), receipts_location)
+        if events_folder is not None:
+            sinks.append_events(ops.file_events(receipts), events_folder)
+    if failures:
+        raise IngestError(f"{failures} copies failed; their errors are in {outcomes}")
     return spark.read.parquet(receipts_location).select(*RECEIPT_COLUMNS)
 
 
@@ -118,9 +123,9 @@ def ingest_directory(
     outcomes_path = scratch_folder(spark, "copied")
     copy_files(copies, root).write.parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
-    failed = outcomes.where(F.col("error").isNotNull()).limit(5).collect()
-    if failed:
-        raise IngestError("; ".join(f"{r['path']}: {r['error']}" for r in failed))
+    failures = outcomes.where(F.col("error").isNotNull()).count()
+    if failures:
+        raise IngestError(f"{failures} copies failed; their errors are in {outcomes_path}")
     receipts = copies.join(outcomes.select("path", "bytes", "worker"), "path").select(
         F.lit(run_id).cast("bigint").alias("run_id"), F.col("name").alias("entry_name"), "path", "landing_path",
         "bytes", "worker", "modified_at", F.current_timestamp().alias("copied_at"),
@@ -151,7 +156,11 @@ def landing_uri(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_audit_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.audit_receipts(transfer_log(spark, base_dir), remote_listing(spark, base_dir))
+    """Write the copy log's receipts to a table tagged with their runs, and read it back."""
+    location = scratch_folder(spark, "audit-receipts")
+    receipts = ops.audit_receipts(transfer_log(spark, base_dir), remote_listing(spark, base_dir))
+    write_receipts(receipts, location, time_column="logged_at")
+    return spark.read.schema(receipts.schema).parquet(location).select(*receipts.columns)
 
 
 def worker_load_balance(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ inside tasks, so no file passes through the driver or sits whole in memory.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import socket
 import sys
 import uuid
@@ -64,20 +65,24 @@ class FolderReader(DataSourceReader):
 
 
 class FolderStreamReader(DataSourceStreamReader):
-    """Offsets are the latest modification time seen, in microseconds."""
+    """Offsets are the latest modification time seen, in microseconds, and a digest of the listing.
+
+    With the option ``whole`` a batch carries every file of a folder that changed.
+    """
 
     def __init__(self, options):
-        self.uri = options["path"]
+        self.uri, self.whole = options["path"], options.get("whole") == "true"
 
     def initialOffset(self) -> dict:
-        return {"modified_us": -1}
+        return {"modified_us": -1, "listing": ""}
 
     def latestOffset(self) -> dict:
-        times = [_micros(e[4]) for e in _entries(self.uri) if e[2] and e[4] is not None]
-        return {"modified_us": max(times, default=-1)}
+        files = sorted((e[0], e[3], _micros(e[4])) for e in _entries(self.uri) if e[2] and e[4] is not None)
+        digest = hashlib.sha256(repr(files).encode("utf-8", "replace")).hexdigest() if files else ""
+        return {"modified_us": max((f[2] for f in files), default=-1), "listing": digest}
 
     def partitions(self, start: dict, end: dict):
-        return [_Window(start["modified_us"], end["modified_us"])]
+        return [_Window(-1 if self.whole else start["modified_us"], end["modified_us"])]
 
     def read(self, partition):
         for e in _entries(self.uri):
@@ -115,10 +120,10 @@ def list_files(spark: SparkSession, uri: str) -> DataFrame:
     return spark.read.format(FORMAT).load(uri)
 
 
-def watch_folder(spark: SparkSession, uri: str) -> DataFrame:
-    """A stream of the files written or rewritten in a folder, batch by batch."""
+def watch_folder(spark: SparkSession, uri: str, whole: bool = False) -> DataFrame:
+    """A stream of a folder's files: those with newer times than before, or all of them whenever one changed (``whole``)."""
     register(spark)
-    return spark.readStream.format(FORMAT).load(uri)
+    return spark.readStream.format(FORMAT).option("whole", str(whole).lower()).load(uri)
 
 
 def _copier(root: str):

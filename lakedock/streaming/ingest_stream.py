@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakedock.functions.paths import landing_key
 from lakedock.session import scratch_folder, table_path
-from lakedock.sources.landing import land_files
+from lakedock.sources.landing import copy_versions, place_versions
 from lakedock.sources.tables import REMOTE_LISTING_SCHEMA, file_bodies
 from lakedock.streaming.common import batch_folder, read_sink, run_to_end, stream_parquet, write_batch
 
@@ -55,19 +55,15 @@ def land_batch(
     on_landed: Callable[[DataFrame], None] | None = None,
 ) -> None:
     """Land the new versions of one batch, then record a receipt per version."""
-    landed = read_sink(spark, receipts, RECEIPT_SCHEMA)
+    landed = read_sink(spark, receipts, RECEIPT_SCHEMA, before=batch_id)
     fresh = new_versions(batch, landed, prefix)
-    # Several new versions of one path in a batch: the latest is the one left in place.
-    latest = fresh.groupBy("landing_path").agg(
-        F.max_by("content_id", F.struct("listed_at", "run_id", "modified_at")).alias("content_id")
-    )
-    outcomes_path = f"{receipts.rstrip('/')}_copies/batch={batch_id}"
-    land_files(latest, bodies, root, fail_fast=False).write.mode("overwrite").parquet(outcomes_path)
-    copies = spark.read.parquet(outcomes_path).select("landing_path", F.col("error").alias("copy_error"))
-    recorded = fresh.join(copies, "landing_path", "left").select(
+    version = F.sha2(F.to_json(F.struct(*VERSION)), 256)
+    named = fresh.withColumn("copy_id", F.concat(F.lit(f"{batch_id}-"), version))
+    copied = copy_versions(named, bodies, root, f"{receipts.rstrip('/')}_copies/batch={batch_id}")
+    place_versions(copied.where(F.col("error").isNull()), root, ["listed_at", "run_id", "modified_at"])
+    recorded = copied.select(
         *VERSION, "run_id", "listed_at", "content_id", "landing_path",
-        F.when(F.col("copy_error").isNull(), F.lit("landed")).otherwise(F.lit("failed")).alias("status"),
-        F.col("copy_error").alias("error"),
+        F.when(F.col("error").isNull(), F.lit("landed")).otherwise(F.lit("failed")).alias("status"), "error",
     )
     write_batch(recorded, receipts, batch_id)
     if on_landed is not None:
@@ -123,8 +119,9 @@ def run_folder_watch(
 ) -> DataFrame:
     """Watch a real folder and land every file written or rewritten in it, whatever its suffix.
 
-    Each batch carries the files whose modification time is newer than the
-    last batch's, so a rewrite lands again and a restart lands nothing twice.
+    Whenever the folder changed, its listing is compared with the receipts by
+    name, size and modification time, so a rewrite lands again, a restart lands
+    nothing twice, and a file that arrives with an old time is not missed.
     Copies stream bytes inside tasks; each batch's receipts (successes and
     failures) are written under its batch id, then ``on_landed`` receives the
     landed ones, for example to remove sources the caller owns.
@@ -132,7 +129,10 @@ def run_folder_watch(
     from lakedock.sources.folders import copy_files, watch_folder
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("name", "path", "size", "modified_at", landing_key("name", prefix).alias("landing_path"))
+        done = read_sink(spark, receipts, FOLDER_RECEIPT_SCHEMA, before=batch_id).where(F.col("status") == F.lit("landed"))
+        known = [batch[c].eqNullSafe(done[c]) for c in ("name", "size", "modified_at")]
+        files = batch.where("is_file").join(done, known, "left_anti").select(
+            "name", "path", "size", "modified_at", landing_key("name", prefix).alias("landing_path"))
         copied_at = f"{receipts.rstrip('/')}_copies/batch={batch_id}"
         copy_files(files, root).write.mode("overwrite").parquet(copied_at)
         copied = spark.read.parquet(copied_at).select("path", "bytes", "error", "worker")
@@ -146,5 +146,5 @@ def run_folder_watch(
             mine = spark.read.parquet(batch_folder(receipts, batch_id))
             on_landed(mine.where(F.col("status") == F.lit("landed")))
 
-    run_to_end(watch_folder(spark, source), checkpoint, handle)
+    run_to_end(watch_folder(spark, source, whole=True), checkpoint, handle)
     return read_sink(spark, receipts, FOLDER_RECEIPT_SCHEMA)

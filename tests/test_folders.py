@@ -152,3 +152,17 @@ def test_folder_watch_lands_each_version_once(spark, tmp_folder):
     with open(os.path.join(root, "sftp", "a.txt"), "rb") as f:
         assert f.read() == b"two!"
     assert landed_batches == [1]
+
+
+def test_folder_watch_lands_files_that_keep_an_old_time(spark, tmp_folder):
+    from lakedock.streaming.ingest_stream import run_folder_watch
+
+    folder = os.path.join(tmp_folder, "remote")
+    os.makedirs(folder)
+    for name, when in (("new.txt", 1_700_000_000), ("old.txt", 1_600_000_000)):
+        path = os.path.join(folder, name)
+        with open(path, "wb") as f:
+            f.write(b"x")
+        os.utime(path, (when, when))
+        got = run_folder_watch(spark, folder, *(os.path.join(tmp_folder, n) for n in ("landing", "receipts", "ckpt")))
+    assert sorted((r["name"], r["status"]) for r in got.collect()) == [("new.txt", "landed"), ("old.txt", "landed")]

@@ -162,3 +162,24 @@ def test_receipts_rerun_on_another_day_replaces_the_run(spark, tmp_folder):
     plans.write_receipts(spark.createDataFrame([(1, "a2.csv", day2)], schema), at, "copied_at")
     got = sorted((r["run_id"], r["entry_name"]) for r in spark.read.parquet(at).collect())
     assert got == [(1, "a2.csv"), (2, "b.csv")]
+
+
+def test_every_listed_copy_is_made_and_a_failure_stays_in_its_run(spark, tmp_folder):
+    rows = [entry(1, 1, "a.csv", content_id=10), entry(2, 2, "a.csv", content_id=11), entry(3, 2, "b.csv", content_id=99), *(
+        entry(10 + i, 3, f"c{i}.csv", content_id=100 + i) for i in range(7))]
+    bodies = spark.createDataFrame([(10, b"first"), (11, b"second")], FILE_BODIES_SCHEMA)
+    root, receipts = os.path.join(tmp_folder, "l"), os.path.join(tmp_folder, "r")
+    with pytest.raises(plans.IngestError) as failure:
+        plans.ingest(spark, listing_of(spark, rows), bodies, root, receipts)
+    outcomes = spark.read.parquet(str(failure.value).rsplit(" ", 1)[1])
+    assert outcomes.count() == 10 and outcomes.where("error is not null").count() == 8
+    assert [(r.run_id, r.entry_name) for r in spark.read.parquet(receipts).collect()] == [(1, "a.csv")]
+    with open(os.path.join(root, "raw", "a.csv"), "rb") as f:
+        assert f.read() == b"first"
+
+
+def test_partial_upload_whose_final_name_was_listed_only_before(spark):
+    from lakedock.operators.listing import partial_upload_completion
+
+    rows = [entry(1, 1, "a.csv", day=1), entry(2, 2, "a.csv.part", day=2)]
+    assert [(r.entry_name, r.completed) for r in partial_upload_completion(listing_of(spark, rows)).collect()] == [("a.csv.part", False)]
