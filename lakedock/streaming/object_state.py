@@ -4,24 +4,24 @@ Per ``(bucket, object, generation)`` the state is a handful of maxima: the
 latest finalize, the latest delete or archive, the latest event time.  Maxima
 merge in any order and ignore repeats, so a Structured Streaming aggregation
 keeps them in the state store (checkpointed with the query), emits the keys a
-batch touched in ``update`` mode, and ``foreachBatch`` upserts those rows
-into a table kept in hash buckets, rewriting only the buckets a batch touched.  A late event of an older generation only updates
-that generation's row, so it never replaces a newer live generation.
+batch touched in ``update`` mode, and ``foreachBatch`` adds those rows as the
+batch's own folder; reading takes the maxima again.  A late event of an older
+generation only updates that generation's row, so it never replaces a newer
+live generation.
 """
 
 from __future__ import annotations
 
-import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.functions import notices as nf
 from lakedock.functions.common import whole_number
 from lakedock.session import scratch_folder, table_path
-from lakedock.sources.sinks import hadoop_path, path_exists
+from lakedock.sources.sinks import path_exists
 from lakedock.sources.tables import BUCKET_NOTICES_SCHEMA
-from lakedock.streaming.common import stream_parquet
+from lakedock.streaming.common import read_sink, stream_parquet, write_batch
 
 GENERATION_KEY = ["bucket_id", "object_id", "generation"]
 GENERATION_SCHEMA = (
@@ -98,80 +98,35 @@ class VersionedTable:
         self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").json(self._log())
 
 
-class BucketedTable:
-    """A keyed table stored in hash buckets; a batch rewrites only the buckets its keys fall in.
+def merged_generations(spark: SparkSession, sink: str) -> DataFrame:
+    """One row per generation from all batches: each batch wrote the maxima it had reached, and the greatest stands."""
+    merged = [F.max(c).alias(c) for c in ("last_final", "last_removal", "last_event_time")]
+    return read_sink(spark, sink, GENERATION_SCHEMA).groupBy(*GENERATION_KEY).agg(*merged)
 
-    Rows are full per-key values, so replacing a key's row is idempotent and a
-    replayed batch leaves the table as the first attempt did.  ``buckets`` is
-    part of the table's layout: keep it fixed for the life of a table, since a
-    different count would place a key's new row in another bucket than its old one.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, schema: str, key: list[str], buckets: int = 64):
-        self.spark, self.location, self.schema, self.key, self.buckets = spark, location.rstrip("/"), schema, key, buckets
-
-    def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(c) for c in self.key]), F.lit(self.buckets)).cast("int")
 
-    def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.location):
-            return self.spark.createDataFrame([], self.schema)
-        declared = self.spark.createDataFrame([], self.schema + ", bucket int").schema
-        return self.spark.read.schema(declared).parquet(self.location).drop("bucket")
-
-    def upsert(self, updates: DataFrame) -> None:
-        tagged = updates.withColumn("bucket", self.bucket_of())
-        touched = [r[0] for r in tagged.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        if path_exists(self.spark, self.location):
-            declared = self.spark.createDataFrame([], self.schema + ", bucket int").schema
-            current = self.spark.read.schema(declared).parquet(self.location).where(F.col("bucket").isin(touched))
-            kept = current.join(tagged.select(*self.key), self.key, "left_anti")
-            merged = kept.unionByName(tagged)
-        else:
-            merged = tagged
-        # The new rows of the touched buckets are staged first: the overwrite
-        # must not read the folder it is replacing.
-        staged = f"{self.location}_staging/{uuid.uuid4().hex}"
-        merged.write.parquet(staged)
-        (
-            self.spark.read.parquet(staged)
-            .repartition("bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.location)
-        )
-        fs, path = hadoop_path(self.spark, staged)
-        fs.delete(path, True)
-
-
-def run_object_state(spark: SparkSession, notices: DataFrame, table: BucketedTable, checkpoint: str) -> DataFrame:
-    """Run the stream to its end, upserting each batch's generations into ``table``; return the object state.
+def run_object_state(spark: SparkSession, notices: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+    """Run the stream to its end, adding each batch's generations to ``sink``; return the object state.
 
     Spark's streaming aggregation keeps the per-generation maxima in its state
     store and, in update mode, emits each touched generation with its full
-    value; the sink replaces those rows, bucket by bucket.
+    value.  A batch only adds a folder of its own, which a replay writes again,
+    so a stop at any point loses nothing.
     """
-    updates = generation_updates(notices)
     query = (
-        updates.writeStream.outputMode("update")
+        generation_updates(notices).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: table.upsert(batch))
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch_id))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return object_state_from_generations(table.read())
+    return object_state_from_generations(merged_generations(spark, sink))
 
 
 def stream_bucket_object_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the notifications into a per-generation state table and fold it into object state."""
+    """Stream the notifications into a table of generations and fold it into object state."""
     root = scratch_folder(spark, "object-state")
     notices = stream_parquet(spark, table_path(base_dir, "bucket_notices"), BUCKET_NOTICES_SCHEMA)
-    table = BucketedTable(spark, f"{root}/generations", GENERATION_SCHEMA, GENERATION_KEY)
-    return run_object_state(spark, notices, table, f"{root}/_checkpoint")
-
+    return run_object_state(spark, notices, f"{root}/generations", f"{root}/_checkpoint")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -55,8 +56,7 @@ def staged(tmp_folder, names, upto):
 
 def test_object_state_stream_equals_batch_across_a_restart(spark, sf_dir, tmp_folder):
     names = split_table(f"{sf_dir}/bucket_notices.parquet", "received_at", 4, os.path.join(tmp_folder, "parts"))
-    table = object_state.BucketedTable(spark, os.path.join(tmp_folder, "state"), object_state.GENERATION_SCHEMA,
-                                       object_state.GENERATION_KEY, buckets=8)
+    table = os.path.join(tmp_folder, "state")
     ckpt = os.path.join(tmp_folder, "ckpt")
     folder = staged(tmp_folder, names, 2)
     object_state.run_object_state(spark, stream_parquet(spark, folder, BUCKET_NOTICES_SCHEMA, max_files=1), table, ckpt)
@@ -68,6 +68,36 @@ def test_object_state_stream_equals_batch_across_a_restart(spark, sf_dir, tmp_fo
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+def test_object_without_a_bucket_is_deleted_across_batches(spark, tmp_folder):
+    def write(kind, minute):
+        at = dt.datetime(2026, 3, 2, 7, minute, tzinfo=dt.timezone.utc)
+        attributes = (None, "raw/a.csv", kind, "5", at.isoformat(), "NONE", None, None, None)
+        rows = [(kind, "s", at, at, attributes, None)]
+        schema = spark.createDataFrame([], BUCKET_NOTICES_SCHEMA).schema
+        names = ["message_id", "subscription", "publish_time", "received_at", "attributes", "data"]
+        given = dict(zip(names, rows[0]))
+        spark.createDataFrame([tuple(given[n] for n in schema.names)], schema).write.mode("append").parquet(f"{tmp_folder}/in")
+        stream = stream_parquet(spark, f"{tmp_folder}/in", BUCKET_NOTICES_SCHEMA)
+        return object_state.run_object_state(spark, stream, f"{tmp_folder}/state", f"{tmp_folder}/ckpt").collect()
+
+    assert [r.live for r in write("OBJECT_FINALIZE", 1)] == [True]
+    assert [r.live for r in write("OBJECT_DELETE", 2)] == [False]
+
+
+def test_replayed_batch_keeps_its_receipts(spark, tmp_folder):
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(i, i, at + dt.timedelta(days=i), "h", "/out", "a.csv", "file", i, at + dt.timedelta(days=i), i) for i in (1, 2, 3)]
+    batch = spark.createDataFrame(rows, REMOTE_LISTING_SCHEMA)
+    bodies = spark.createDataFrame([(i, bytes([i])) for i in (1, 2, 3)], "content_id bigint, body binary")
+    for _ in range(2):
+        ingest_stream.land_batch(spark, batch, bodies, f"{tmp_folder}/landing", f"{tmp_folder}/receipts", 0)
+        receipts = spark.read.parquet(f"{tmp_folder}/receipts").collect()
+        assert sorted((r.content_id, r.status) for r in receipts) == [(i, "landed") for i in (1, 2, 3)]
+        assert spark.read.parquet(f"{tmp_folder}/receipts_copies").count() == 3
+        with open(f"{tmp_folder}/landing/sftp/a.csv", "rb") as f:
+            assert f.read() == bytes([3])
+
+
 def brute_force_dedupe(pdf):
     pdf = pdf.sort_values(["received_at", "message_id"], kind="stable")
     last, kept = {}, []
