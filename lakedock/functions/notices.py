@@ -75,9 +75,9 @@ def event_rank(kind: str | Column) -> Column:
 
 
 def payload_json(data: str | Column) -> Column:
-    """The payload text: base64 decoded, read as UTF-8; null if not valid base64."""
-    raw = F.try_to_binary(col(data), F.lit("base64"))
-    return F.when(raw.isNotNull(), F.decode(raw, "UTF-8"))
+    """The payload text: base64 decoded, read as UTF-8; null if it is not valid base64 or not valid UTF-8."""
+    text = F.try_to_binary(col(data), F.lit("base64")).cast("string")
+    return F.when(F.is_valid_utf8(text), text)
 
 
 def payload_is_object(json_text: str | Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakedock.operators import notices as ops
+from lakedock.session import scratch_folder
 from lakedock.sources.tables import bucket_notices, file_bodies, remote_listing
 
 
@@ -73,7 +74,10 @@ def encode_trigger_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_bad_notices(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.quarantine_bad_notices(bucket_notices(spark, base_dir))
+    """Write the notifications that fail a check to a quarantine table, and read it back."""
+    folder = scratch_folder(spark, "quarantine")
+    ops.quarantine_bad_notices(bucket_notices(spark, base_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def verify_landed_checksums(spark: SparkSession, base_dir: str) -> DataFrame:
