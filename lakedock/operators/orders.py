@@ -101,3 +101,13 @@ def current_orders(df: DataFrame, columns: list[str]) -> DataFrame:
         *[F.col("row").getField(c).alias(c) for c in columns if c != "order_id"],
         "applied_batches",
     )
+
+
+def add_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Two tables of current orders over different days as one: the greater version stays, day counts add up."""
+    columns = [c for c in stored.columns if c != "applied_batches"]
+    both = stored.unionByName(incoming).groupBy("order_id").agg(
+        F.max_by(F.struct(*[F.col(quoted(c)) for c in columns]), F.struct(*[F.col(c) for c in VERSION_KEY])).alias("row"),
+        F.sum("applied_batches").alias("applied_batches"),
+    )
+    return both.select(*[F.col("row").getField(c).alias(c) for c in columns], "applied_batches")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.operators import orders as ops
+from lakedock.session import scratch_folder
 from lakedock.sources import sinks
 from lakedock.sources.tables import ORDER_RESULTS_SCHEMA, order_results
 
@@ -22,41 +23,33 @@ def latest_order_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_order_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The table that merging every daily batch in day order leaves (see :func:`upsert_batches`)."""
-    return ops.current_orders(order_results(spark, base_dir), UPSERT_COLUMNS)
-
-
-def _committed(spark: SparkSession, location: str) -> list[str]:
-    marker = f"{location}/_commits"
-    if not sinks.path_exists(spark, marker):
-        return []
-    return sorted(r["day"] for r in spark.read.schema("day string, version string").json(marker).collect())
+    """Merge the daily export batches into a table of current orders and read it back."""
+    return upsert_batches(spark, order_results(spark, base_dir), scratch_folder(spark, "current-orders"))
 
 
 def upsert_batches(spark: SparkSession, rows: DataFrame, location: str, columns: list[str] = UPSERT_COLUMNS) -> DataFrame:
-    """Merge the rows day by day into a versioned table at ``location`` and return the current version.
+    """Merge the days not yet merged into a versioned table at ``location`` and return the current version.
 
-    Each day is one batch.  Its merged table is written as a new version and
-    then recorded in a commit log, so a stop between the two leaves the last
-    committed version current, and a rerun skips the days already committed.
+    Each UTC day is one batch.  Keeping the greatest version of an order gives
+    the same table in any order of days, so all days that wait are merged in
+    one pass.  The new version is recorded with its days in a commit log only
+    once it is written: a stop in between leaves the last one current, and a
+    rerun skips the days already committed.
     """
-    days = sorted(r[0] for r in rows.select(ops.batch_day().alias("day")).distinct().collect())
-    done = set(_committed(spark, location))
-    current = None
-    for day in days:
-        tag = day.isoformat()
-        version = f"{location}/v_{tag}"
-        if tag in done:
-            current = spark.read.parquet(version)
-            continue
-        batch = rows.where(ops.batch_day() == F.lit(day))
-        merged = ops.merge_versions(current, batch, day, columns)
-        merged.write.mode("overwrite").parquet(version)
-        spark.createDataFrame([(tag, version)], "day string, version string").write.mode("append").json(f"{location}/_commits")
-        current = spark.read.parquet(version)
-    if current is None:
-        return spark.createDataFrame([], ", ".join([f"{c} string" for c in columns]))
-    return current.drop("last_batch")
+    log = f"{location}/_commits"
+    schema = "day date, version int"
+    done = spark.read.schema(schema).json(log) if sinks.path_exists(spark, log) else spark.createDataFrame([], schema)
+    last = done.agg(F.max("version")).first()[0]
+    waiting = rows.withColumn("_day", ops.batch_day()).join(done.select(F.col("day").alias("_day")), "_day", "left_anti")
+    days = waiting.select("_day").distinct().collect()
+    if days or last is None:
+        merged = ops.current_orders(waiting, columns)
+        if last is not None:
+            merged = ops.add_orders(spark.read.parquet(f"{location}/v_{last}"), merged)
+        last = (last or 0) + 1
+        merged.write.mode("overwrite").parquet(f"{location}/v_{last}")
+        spark.createDataFrame([(r["_day"], last) for r in days], schema).coalesce(1).write.mode("append").json(log)
+    return spark.read.parquet(f"{location}/v_{last}")
 
 
 _ALL_COLUMNS = ", ".join(f.split()[0] for f in ORDER_RESULTS_SCHEMA.split(", "))
