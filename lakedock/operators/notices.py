@@ -458,3 +458,21 @@ def verify_landed_checksums(notices: DataFrame, listing: DataFrame, bodies: Data
         .otherwise(F.lit("mismatch"))
     )
     return checked.select(cands.message_id, cands.object_id, cands.generation, cands.size, verdict.alias("verdict"))
+
+
+def missed_versions(versions: DataFrame, notices: DataFrame) -> DataFrame:
+    """Stored object versions that no finalize notification announced, with the action each would start.
+
+    ``superseded`` marks those of which the inventory holds a higher generation.
+    """
+    a = F.col("attributes")
+    address = F.concat(F.lit("gs://"), a["bucketId"], F.lit("/"), a["objectId"], F.lit("#"), a["objectGeneration"])
+    announced = notices.where(nf.event_type() == F.lit(nf.FINALIZE)).select(address.alias("version_uri")).distinct()
+    missed = versions.join(announced, "version_uri", "left_anti")
+    newest = versions.groupBy(F.col("bucket_id").alias("b"), F.col("object_id").alias("o")).agg(F.max("generation").alias("newest"))
+    same = F.col("bucket_id").eqNullSafe(F.col("b")) & F.col("object_id").eqNullSafe(F.col("o"))
+    routed = route_columns(F.col("object_id"), F.lit(nf.FINALIZE))
+    return missed.join(newest, same).select(
+        "version_uri", "bucket_id", "object_id", "generation", "stored_at", *[c.alias(n) for n, c in routed.items()],
+        F.coalesce(F.col("generation") < F.col("newest"), F.lit(False)).alias("superseded"),
+    )

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakedock.functions.notices import FINALIZE
 from lakedock.operators import notices as ops
 from lakedock.session import scratch_folder
-from lakedock.sources.tables import bucket_notices, file_bodies, remote_listing
+from lakedock.sources import sinks
+from lakedock.sources.tables import bucket_notices, file_bodies, object_versions, remote_listing
 
 
 def parse_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,6 +83,27 @@ def quarantine_bad_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def send_missed_events(missed: DataFrame, folder: str) -> None:
+    """Append the events that :func:`ops.missed_versions` calls for; those already in the folder are not sent again.
+
+    Superseded versions send none, so an old version never replaces a newer one.
+    """
+    spark = missed.sparkSession
+    events = missed.where(~F.col("superseded") & (F.col("action") != "ignore")).select(
+        "bucket_id", "object_id", F.lit(FINALIZE).alias("event_type"), F.col("stored_at").alias("event_time"),
+        F.lit(None).cast("bigint").alias("size"), "generation")
+    if sinks.path_exists(spark, folder):
+        events = events.join(sinks.read_events(spark, folder), ["bucket_id", "object_id", "generation"], "left_anti")
+    sinks.append_events(events, folder)
+
+
+def backfill_missed_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find stored versions that no notification announced, and send the events that are missing."""
+    missed = ops.missed_versions(object_versions(spark, base_dir), bucket_notices(spark, base_dir))
+    send_missed_events(missed, scratch_folder(spark, "backfill-events"))
+    return missed
+
+
 def verify_landed_checksums(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.verify_landed_checksums(
         bucket_notices(spark, base_dir), remote_listing(spark, base_dir), file_bodies(spark, base_dir)

@@ -68,12 +68,17 @@ BUCKET_NOTICES_SCHEMA = (
     "attributes struct<" + ", ".join(f"{a}: string" for a in NOTICE_ATTRIBUTES) + ">, data string"
 )
 
+OBJECT_VERSIONS_SCHEMA = (
+    "version_uri string, bucket_id string, object_id string, generation bigint, stored_at timestamp, content_id bigint"
+)
+
 SCHEMAS = {
     "order_results": ORDER_RESULTS_SCHEMA,
     "remote_listing": REMOTE_LISTING_SCHEMA,
     "file_bodies": FILE_BODIES_SCHEMA,
     "transfer_log": TRANSFER_LOG_SCHEMA,
     "bucket_notices": BUCKET_NOTICES_SCHEMA,
+    "object_versions": OBJECT_VERSIONS_SCHEMA,
 }
 
 
@@ -85,6 +90,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def object_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "object_versions")
+
+
 def order_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "order_results")
 
