@@ -7,7 +7,6 @@ import random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from lakedock.llm.toxicity import document_toxicity, fit_letter_models, fit_toxicity, toxicity
 from lakedock.session import table_path
