@@ -101,6 +101,13 @@ def _write_parquet(spark: SparkSession, df: DataFrame, location: str, writer_opt
     return target.toString()
 
 
+def place_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move one file to ``target`` in one rename, its folder made first and an earlier file there replaced."""
+    fs, path = _fs(spark, target)
+    fs.mkdirs(path.getParent())
+    _replace(spark, _fs(spark, source)[1], path)
+
+
 def _replace(spark: SparkSession, source, target) -> None:
     """Move ``source`` to ``target`` in one rename that replaces an earlier file of that name."""
     jvm = spark.sparkContext._jvm

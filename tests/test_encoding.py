@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import io
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lakedock.operators import encoding as enc
 from lakedock.plans import encoding as plans
@@ -273,14 +278,33 @@ def test_each_export_encoded_alone_and_failures_reported(spark, sf_dir, tmp_fold
     from lakedock.sources.tables import file_bodies, remote_listing
 
     exports = csvfiles.parquet_exports(remote_listing(spark, sf_dir), file_bodies(spark, sf_dir), "result.parquet")
-    ids = sorted(r[0] for r in exports.select("content_id").limit(2).collect())
-    folder = csvfiles.land_exports(spark, exports.where(exports.content_id.isin(ids)))
-    out = csvfiles.write_encoded_exports(spark, folder, f"{tmp_folder}/encoded", ids + [-1])
-    got = {r["content_id"]: r for r in out.collect()}
-    for cid in ids:
-        assert got[cid]["status"] == "encoded"
-        assert spark.read.parquet(got[cid]["uri"]).count() == spark.read.parquet(f"{folder}/content_id={cid}").count()
-    assert got[-1]["status"] == "failed" and got[-1]["error"]
+    chosen = exports.orderBy("content_id").limit(2).collect()
+    bodies = {r["content_id"]: r["body"] for r in chosen} | {-1: b"not parquet", -2: chosen[0]["body"][:-20] + b"xxxxPAR1"}
+    mappings, outcomes = csvfiles.encode_exports(spark, spark.createDataFrame(list(bodies.items()), "content_id bigint, body binary"))
+    got = {r["content_id"]: r for r in outcomes.collect()}
+    assert set(got) == set(bodies)
+    for r in chosen:
+        cid, original = r["content_id"], pq.read_table(io.BytesIO(r["body"]))
+        encoded = spark.read.parquet(got[cid]["uri"]).toArrow()
+        codes: dict = {}
+        for m in mappings.where(F.col("content_id") == cid).collect():
+            codes.setdefault(m["column_name"], {None: None})[m["value"]] = m["code"]
+        assert codes and encoded.num_rows == original.num_rows
+        for name, mapping in codes.items():
+            assert encoded.column(name).to_pylist() == [mapping[v] for v in original.column(name).to_pylist()]
+    for cid in (-1, -2):
+        assert got[cid]["uri"] is None and got[cid]["error"]
+
+
+def test_encoded_export_names_listed_columns_it_lacks():
+    from lakedock.operators.exports import encode_table
+
+    table = pa.table({"a": ["x", None, "y"], "n": [1, 2, 3]})
+    assert encode_table(table, {"a": ["x", "y"]}).column("a").to_pylist() == [0, None, 1]
+    with pytest.raises(ValueError, match="HLN"):
+        encode_table(table, {"a": ["x", "y"]}, columns=["a", "HLN"])
+    with pytest.raises(ValueError, match="too many values: a"):
+        encode_table(table, {}, columns=["a"])
 
 
 def test_case_insensitive_collation_does_not_merge_values(spark):

@@ -171,19 +171,15 @@ def test_ingest_stream_lands_each_version_once(spark, sf_dir, tmp_folder):
 
 @pytest.mark.parametrize("upto", [1])
 def test_route_and_load_one_outcome_per_message(spark, small_dir, tmp_folder, upto):
-    from lakedock.operators import listing as listing_ops
-    from lakedock.plans.listing import ingest
-    from lakedock.sources.tables import remote_listing
+    from lakedock.sources.tables import object_versions
     from lakedock.streaming import route_load
 
-    listing, bodies = remote_listing(spark, small_dir), file_bodies(spark, small_dir)
-    landing = os.path.join(tmp_folder, "landing")
-    ingest(spark, listing, bodies, landing, os.path.join(tmp_folder, "receipts"))
-    landed = listing_ops.final_copies(listing_ops.run_receipts(listing)).select("landing_path", "content_id")
+    bodies, landing = file_bodies(spark, small_dir), os.path.join(tmp_folder, "landing")
+    versions = object_versions(spark, small_dir)
     names = split_table(f"{small_dir}/bucket_notices.parquet", "received_at", 2, os.path.join(tmp_folder, "parts"))
     folder = staged(tmp_folder, names, 2)
     sink, ckpt = os.path.join(tmp_folder, "outcomes"), os.path.join(tmp_folder, "ckpt")
-    args = (landing, landed, bodies, f"{small_dir}/order_results.parquet", sink, ckpt)
+    args = (landing, versions, bodies, f"{small_dir}/order_results.parquet", sink, ckpt)
     got = route_load.run_route_and_load(spark, stream_parquet(spark, folder, BUCKET_NOTICES_SCHEMA, max_files=upto), *args)
     notices = spark.read.schema(BUCKET_NOTICES_SCHEMA).parquet(f"{small_dir}/bucket_notices.parquet")
     routed = notice_ops.route_events(notices).where(F.col("action") != "ignore").select("message_id").distinct()
