@@ -60,6 +60,11 @@ def generation() -> Column:
     return whole_number(attr("objectGeneration"))
 
 
+def version_uri() -> Column:
+    """Address of the object version a notification is about, generation as sent."""
+    return F.concat(F.lit("gs://"), attr("bucketId"), F.lit("/"), attr("objectId"), F.lit("#"), attr("objectGeneration"))
+
+
 def event_time() -> Column:
     """``attributes.eventTime`` as a timestamp; null if unparsable."""
     return iso_timestamp(attr("eventTime"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakedock.functions import notices as nf
@@ -465,9 +465,7 @@ def missed_versions(versions: DataFrame, notices: DataFrame) -> DataFrame:
 
     ``superseded`` marks those of which the inventory holds a higher generation.
     """
-    a = F.col("attributes")
-    address = F.concat(F.lit("gs://"), a["bucketId"], F.lit("/"), a["objectId"], F.lit("#"), a["objectGeneration"])
-    announced = notices.where(nf.event_type() == F.lit(nf.FINALIZE)).select(address.alias("version_uri")).distinct()
+    announced = notices.where(nf.event_type() == F.lit(nf.FINALIZE)).select(nf.version_uri().alias("version_uri")).distinct()
     missed = versions.join(announced, "version_uri", "left_anti")
     newest = versions.groupBy(F.col("bucket_id").alias("b"), F.col("object_id").alias("o")).agg(F.max("generation").alias("newest"))
     same = F.col("bucket_id").eqNullSafe(F.col("b")) & F.col("object_id").eqNullSafe(F.col("o"))
@@ -476,3 +474,29 @@ def missed_versions(versions: DataFrame, notices: DataFrame) -> DataFrame:
         "version_uri", "bucket_id", "object_id", "generation", "stored_at", *[c.alias(n) for n, c in routed.items()],
         F.coalesce(F.col("generation") < F.col("newest"), F.lit(False)).alias("superseded"),
     )
+
+
+def trace_versions(versions: DataFrame, listing: DataFrame, transfer_log: DataFrame, notices: DataFrame) -> DataFrame:
+    """Each stored version's source file, the worker that copied it, its first notice, and the table it loads.
+
+    The source is the latest listing of the same content not after the version
+    was stored.  Listings and versions of one content are read in one ordered
+    pass, so a file listed and stored every day is not paired with itself.
+    """
+    source = ["entry_id", "run_id", "host_alias", "remote_dir", "entry_name"]
+    listed = listing.where("entry_kind = 'file' and content_id is not null").select(
+        "content_id", F.col("listed_at").alias("at"), F.lit(False).alias("stored"), "entry_id", F.struct(*source).alias("source"))
+    stored = versions.where("content_id is not null").select(
+        "content_id", F.col("stored_at").alias("at"), F.lit(True).alias("stored"), "version_uri", "object_id")
+    before = Window.partitionBy("content_id").orderBy("at", "stored", "entry_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = listed.unionByName(stored, allowMissingColumns=True).withColumn("source", F.when(
+        F.col("at").isNotNull(), F.last("source", ignorenulls=True).over(before))).where("stored")
+    unknown = versions.where("content_id is null").select("version_uri", "object_id")
+    traced = known.select("version_uri", "object_id", "source.*").unionByName(unknown, allowMissingColumns=True)
+    workers = transfer_log.groupBy("run_id", F.col("file_name").alias("entry_name")).agg(
+        F.max_by("worker_host", F.struct("logged_at", "log_id")).alias("worker_host"))
+    announced = notices.where(nf.event_type() == nf.FINALIZE).groupBy(nf.version_uri().alias("version_uri")).agg(
+        F.min("received_at").alias("announced_at"))
+    routed = route_columns(F.col("object_id"), F.lit(nf.FINALIZE))
+    return traced.join(workers, ["run_id", "entry_name"], "left").join(announced, "version_uri", "left").select(
+        "version_uri", *source, "worker_host", "announced_at", *[c.alias(n) for n, c in routed.items()])

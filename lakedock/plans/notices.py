@@ -9,7 +9,7 @@ from lakedock.functions.notices import FINALIZE
 from lakedock.operators import notices as ops
 from lakedock.session import scratch_folder
 from lakedock.sources import sinks
-from lakedock.sources.tables import bucket_notices, file_bodies, object_versions, remote_listing
+from lakedock.sources.tables import bucket_notices, file_bodies, object_versions, remote_listing, transfer_log
 
 
 def parse_notifications(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -252,3 +252,22 @@ WITH o AS (
 )
 SELECT object_id, dataset, table_name, regexp_replace(table_name, '[^A-Za-z0-9_]', '_', 'g') AS published_name FROM t
 """
+
+
+TRACE_STORED_OBJECTS_SQL = """
+SELECT v.version_uri, s.entry_id, s.run_id, s.host_alias, s.remote_dir, s.entry_name,
+       (SELECT arg_max(t.worker_host, (t.logged_at, t.log_id)) FROM transfer_log t
+        WHERE t.run_id = s.run_id AND t.file_name = s.entry_name) AS worker_host,
+       (SELECT min(n.received_at) FROM bucket_notices n WHERE n.attributes.eventType = 'OBJECT_FINALIZE'
+        AND 'gs://' || n.attributes.bucketId || '/' || n.attributes.objectId || '#' || n.attributes.objectGeneration = v.version_uri) AS announced_at
+FROM object_versions v LEFT JOIN (
+    SELECT v.version_uri AS uri, l.*, row_number() OVER (PARTITION BY v.version_uri ORDER BY l.listed_at DESC, l.entry_id DESC) AS place
+    FROM object_versions v JOIN remote_listing l ON l.content_id = v.content_id AND l.entry_kind = 'file' AND l.listed_at <= v.stored_at
+) s ON s.uri = v.version_uri AND s.place = 1
+"""
+
+
+def trace_stored_objects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trace every stored object version back to its source file and worker, and on to the table it loads."""
+    return ops.trace_versions(
+        object_versions(spark, base_dir), remote_listing(spark, base_dir), transfer_log(spark, base_dir), bucket_notices(spark, base_dir))
