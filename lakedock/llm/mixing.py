@@ -85,7 +85,7 @@ def cuts(sized: DataFrame, extra: DataFrame) -> DataFrame:
     hash find the range of the cut; only its documents are ordered one by one.
     """
     order = Window.partitionBy("members").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = sized.join(F.broadcast(extra), "members").withColumn("range", F.shiftright("order", 48))
+    rows = sized.join(F.broadcast(extra), "members").withColumn("range", F.shiftright("order", 47))
     ranges = rows.groupBy("members", "extra", "range").agg(F.sum("size").alias("size"))
     summed = ranges.withColumn("before", F.sum("size").over(order.orderBy("range")) - F.col("size"))
     crossed = summed.where("before <= extra").groupBy("members").agg(F.max_by(F.struct("range", "before"), "range").alias("at"))
@@ -94,7 +94,7 @@ def cuts(sized: DataFrame, extra: DataFrame) -> DataFrame:
     taken = inside.withColumn("sum", F.col("at.before") + F.sum("size").over(order.orderBy("order")))
     fits = F.col("sum") <= F.col("extra")
     last = taken.groupBy("members").agg(
-        F.coalesce(F.max(F.when(fits, F.col("order"))), F.shiftleft(F.first("at.range"), 48) - 1).alias("last"),
+        F.coalesce(F.max(F.when(fits, F.col("order"))), F.shiftleft(F.first("at.range"), 47) - 1).alias("last"),
         (F.first("extra") - F.coalesce(F.max(F.when(fits, F.col("sum"))), F.first("at.before"))).alias("gap"))
     off = F.abs(F.col("size") - F.col("gap"))
     filler = rows.join(F.broadcast(last), "members").where((F.col("order") > F.col("last")) & (off < F.col("gap"))).groupBy("members").agg(
@@ -123,7 +123,7 @@ def mix(
     """
     spark = docs.sparkSession
     members = F.to_json(F.struct(F.array_sort(F.array_distinct(sources)).alias("s")), {"ignoreNullFields": "false"})
-    order = F.xxhash64(F.lit(seed), F.col(id_col))
+    order = F.shiftright(F.xxhash64(F.lit(seed), F.col(id_col)), 1)  # 63 bits leave room below the first range
     sized = cut(docs.select(
         members.alias("members"), sources.alias("sources"), size.alias("size"), order.alias("order")))
     sets = sized.groupBy("members").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).collect()

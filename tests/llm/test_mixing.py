@@ -54,3 +54,14 @@ def test_overlapping_null_and_empty(spark):
     assert given == pytest.approx(sum(i % 7 for i in range(300)), rel=0.02)
     empty, _ = mix(docs.limit(0), F.col("of"), word_count("text"))
     assert empty.collect() == []
+
+
+def test_cut_in_the_lowest_range_of_the_order(spark):
+    from pyspark.sql import functions as F
+
+    from lakedock.llm.mixing import mix
+
+    lowest = spark.range(1_000_000).where(F.shiftright(F.xxhash64(F.lit(0), "id"), 48) == -(1 << 15)).first()[0]
+    docs = spark.createDataFrame([(lowest, "a", 10)], "doc_id bigint, source string, size bigint")
+    taken, _ = mix(docs, F.array("source"), F.col("size"), total_share=0.5)
+    assert [r["mix_copies"] for r in taken.collect()] == [0]
