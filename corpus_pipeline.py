@@ -37,9 +37,10 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """As many words as before, shared by the sources 3, 1, 2 in turn; a document taken twice is there twice."""
+    """As many words as before, shared by the sources 3, 1, 2 in turn; a document taken twice is there twice, one not taken is left out."""
     taken, _ = mix(docs, F.array("source"), word_count("text"), total_share=1.0)
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("mix_copies"))).alias("_copy")).where("_copy > 0").drop("_copy")
+    copies = F.array_repeat(F.lit(1), F.col("mix_copies").cast("int"))
+    return taken.select(*docs.columns, F.explode(copies).alias("_copy")).drop("_copy")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

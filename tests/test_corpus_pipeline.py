@@ -1,0 +1,21 @@
+"""Stages of the corpus pipeline on invented documents."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from corpus_pipeline import mix_sources
+
+
+def test_mixing_leaves_out_what_is_over_a_sources_share(spark, tmp_folder):
+    rows = [(i, "word " * (1 + i % 5), "abc"[min(i % 10, 2)]) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mixed = mix_sources(spark, docs, tmp_folder)
+    assert mixed.columns == docs.columns
+    words = {r.source: r.words for r in mixed.groupBy("source").agg(F.sum(F.size(F.split(F.trim("text"), " "))).alias("words")).collect()}
+    size = {s: sum(1 + i % 5 for i, _, of in rows if of == s) for s in "abc"}
+    total = sum(size.values())
+    assert words["a"] == 2 * size["a"]
+    assert words["b"] == pytest.approx(min(2 * size["b"], (total - words["a"]) / 3), rel=0.02)
+    assert words["c"] == pytest.approx(total - words["a"] - words["b"], rel=0.02) and words["c"] < size["c"]
