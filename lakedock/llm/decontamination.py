@@ -1,17 +1,17 @@
 """Benchmark items inside training documents, exact, edited or cut.
 
-Runs of five words taken from the items are looked up in every document.  Runs
-that turn up far more often than the rest of their item are common phrases and
-start no comparison; the others mark a passage, which Smith-Waterman alignment
-compares with the item word by word.  Documents are read twice and never
-shuffled.
+Runs of five words taken from the items are looked up in every document.  Each
+marks a passage, which Smith-Waterman alignment compares with the item word by
+word, passages with rare runs first.  A passage that holds too few of the item's
+words to reach the least score, as around a common phrase, is not aligned.
+Documents are read twice and never shuffled.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 import numpy as np
@@ -85,6 +85,7 @@ class Items:
     seeds: np.ndarray
     owners: dict[int, list[int]]
     seed_words: int
+    frequency: dict[int, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.bits = np.zeros(1 << max(16, int(np.ceil(np.log2(len(self.seeds) + 1))) + 4), bool)
@@ -101,17 +102,24 @@ class Items:
     def found(self, words: Words, least_score: float) -> Iterator[tuple[int, int, float]]:
         """Text number, item and score of every item that a text holds."""
         at, seeds = self.hits(words)
-        near: dict[tuple[int, int], list[int]] = defaultdict(list)
+        near: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
         for i, seed in zip(at.tolist(), seeds.tolist()):
             for item in self.owners[seed]:
-                near[int(words.text[i]), item].append(i)
+                near[int(words.text[i]), item].append((i, self.frequency.get(seed, 0)))
         for (text, item), places in near.items():
             first, last = np.searchsorted(words.text, [text, text + 1])
-            best, covered = 0.0, -1
-            for i in places:
-                if i >= covered and best < 1:
+            passages, covered = [], -1
+            for i, often in places:
+                if i >= covered:
                     lo, covered = max(first, i - self.reach), min(last, i + 2 * self.reach)
-                    best = max(best, align(words.hash[lo:min(last, covered + self.reach)], self.words[item]))
+                    passages.append((often, lo, min(last, covered + self.reach)))
+                elif often < passages[-1][0]:
+                    passages[-1] = often, *passages[-1][1:]
+            best, own = 0.0, self.words[item]
+            for _, lo, hi in sorted(passages):
+                passage = words.hash[lo:hi]
+                if best < 1 and np.isin(own, passage).sum() >= max(best, least_score) * len(own):
+                    best = max(best, align(passage, own))
             if best >= least_score:
                 yield text, item, best
 
@@ -129,21 +137,6 @@ def load_items(rows: pa.Table, seed_words: int) -> Items:
     return Items(rows.column("item_id").to_pylist(), parts, np.array(sorted(owners), np.uint64), dict(owners), seed_words)
 
 
-def keep_rare(items: Items, frequency: dict[int, int], spread: float = 8) -> Items:
-    """Without the seeds that occur over ``spread`` times as often as their item's median seed; every item keeps half or more."""
-    own: dict[int, list[int]] = defaultdict(list)
-    for seed, owners in items.owners.items():
-        for item in owners:
-            own[item].append(seed)
-    kept: dict[int, list[int]] = defaultdict(list)
-    for item, seeds in own.items():
-        usual = np.median([frequency.get(s, 0) for s in seeds])
-        for seed in seeds:
-            if frequency.get(seed, 0) <= spread * max(1, usual):
-                kept[seed].append(item)
-    return Items(items.ids, items.words, np.array(sorted(kept), np.uint64), dict(kept), items.seed_words)
-
-
 def item_blocks(benchmark: DataFrame, seed_words: int, block_bytes: int = 32 << 20) -> Iterator[Items]:
     """The benchmark in blocks of about ``block_bytes`` of text, which is what each executor holds at a time."""
     rows = benchmark.select("item_id", "text").where("text is not null")
@@ -180,7 +173,7 @@ def benchmark_matches(
     kind = benchmark.schema["item_id"].dataType.simpleString()
 
     def matcher(items: Items) -> Column:
-        shared = docs.sparkSession.sparkContext.broadcast(keep_rare(items, seed_frequency(docs, items, text_col)))
+        shared = docs.sparkSession.sparkContext.broadcast(replace(items, frequency=seed_frequency(docs, items, text_col)))
 
         @F.arrow_udf(f"array<struct<item_id:{kind},score:double>>")
         def match(texts: pa.Array) -> pa.Array:

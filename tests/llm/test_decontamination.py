@@ -38,6 +38,14 @@ def test_exact_edited_and_clean(spark):
     assert found[0, 0] == found[2, 1] == 1 and 0.6 < found[1, 0] < 0.9
 
 
+def test_one_edited_copy_in_many_documents(spark):
+    item = prose(40)
+    edited = " ".join(w if i % 7 else "changed" for i, w in enumerate(item))
+    texts = [" ".join(prose(50)) + " " + edited + " " + " ".join(prose(50)) for _ in range(50)]
+    found = matches(spark, texts, [" ".join(item)])
+    assert set(found) == {(d, 0) for d in range(50)} and min(found.values()) > 0.6
+
+
 def test_item_repeated_far_apart_and_empty_benchmark(spark):
     item = prose(30)
     text = " ".join(item[:7] + prose(500) + item)
