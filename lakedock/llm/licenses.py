@@ -1,9 +1,10 @@
 """License notices in documents, found by how well each known notice helps to compress a passage.
 
 Passages around the words that every notice uses are compressed alone and with
-each notice as a raw zstandard dictionary.  The notice that saves most is
-compared word by word with the passage, which confirms it and lists the
+each notice as a raw zstandard dictionary.  The notices that save most are
+compared word by word with the passage, which confirms one and lists the
 wording that differs.
+Line ends and comment marks inside a notice do not count.
 """
 
 from __future__ import annotations
@@ -48,16 +49,16 @@ NOTICES = {
 CUE = r"(?i)licen[cs]e|permission is|redistribut"
 """Every notice holds one of these; only text around them is compared."""
 
-WORD = re.compile(r"[^\W_]+(?:[-.][^\W_]+)*")
+BREAK = r"[ \t\r]*\n[\W_]*"
+WORD = re.compile(rf"[^\W_]+(?:(?:\.|-(?:{BREAK})?)[^\W_]+)*")
+"""Words keep inner points and hyphens, also a hyphen at a line end."""
 
 
 def passages(text: str, reach: int) -> Iterator[tuple[int, int]]:
-    """Spans of up to ``reach`` characters on either side of a cue on its line; spans that overlap are one."""
+    """Spans of ``reach`` characters on either side of a cue, across lines; spans that overlap are one up to a length of ``4 * reach``."""
     start = end = -1
     for cue in re.finditer(CUE, text):
-        lo = max(text.rfind("\n", 0, cue.start()) + 1, cue.start() - reach)
-        line_end = text.find("\n", cue.end(), cue.end() + reach)
-        hi = min(len(text), cue.end() + reach) if line_end < 0 else line_end
+        lo, hi = max(0, cue.start() - reach), min(len(text), cue.end() + reach)
         if lo <= end and hi - start <= 4 * reach:
             end = max(end, hi)
         else:
@@ -71,7 +72,7 @@ def passages(text: str, reach: int) -> Iterator[tuple[int, int]]:
 def compare(passage: str, notice: str) -> tuple[float, int, int, list[str]]:
     """Share of the notice's words found in order, the span they cover, and the wording that differs inside it."""
     found = list(WORD.finditer(passage))
-    a, b = [w[0].lower() for w in WORD.finditer(notice)], [w[0].lower() for w in found]
+    a, b = ([re.sub(BREAK, "", w[0]).lower() for w in words] for words in (WORD.finditer(notice), found))
     core = SequenceMatcher(None, a, b, autojunk=False).find_longest_match()
     slack = len(a) // 5
     lo, hi = max(0, core.b - core.a - slack), core.b - core.a + len(a) + slack
@@ -101,7 +102,7 @@ def license_notices(
     at least ``least_share`` of its words is reported.  Null and empty texts
     give no row, and repeated rows report their notices again.
     """
-    reach = max(map(len, notices.values()), default=0) + 40
+    reach = max(map(len, notices.values()), default=0) * 5 // 4 + 40  # room for comment marks and indents
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alone = zstandard.ZstdCompressor(level=9)
@@ -110,23 +111,31 @@ def license_notices(
                 level=9, dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
             for name, text in notices.items()
         }
+
+        def closest(passage: str) -> tuple[float, tuple[float, int, int, list[str], str]]:
+            raw = passage.encode("utf-8", "replace")
+            size = len(alone.compress(raw))
+            saved = {name: 1 - len(c.compress(raw)) / size for name, c in given.items()}
+            ranked = sorted(saved, key=lambda name: (-saved[name], name))
+            checked = [(*compare(passage, notices[name]), name) for name in ranked[:candidates]]
+            best = max(checked, key=lambda c: (c[0], len(notices[c[4]])))
+            return saved[best[4]], best
+
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                left = list(passages(text, reach))
-                while left:
-                    lo, hi = left.pop()
-                    if re.search(CUE, text[lo:hi]):
-                        passage = text[lo:hi]
-                        raw = passage.encode("utf-8", "replace")
-                        size = len(alone.compress(raw))
-                        saved = {name: 1 - len(c.compress(raw)) / size for name, c in given.items()}
-                        ranked = sorted(saved, key=lambda name: (-saved[name], name))[:candidates]
-                        checked = [(*compare(passage, notices[name]), name) for name in ranked]
-                        share, start, end, changes, name = max(checked, key=lambda c: (c[0], len(notices[c[4]])))
-                        if share >= least_share:
-                            rows.append((doc_id, name, lo + start, lo + end, saved[name], share, changes))
-                            left += [(lo, lo + start), (lo + end, hi)]
+                spans, done = list(passages(text, reach)), 0
+                for (first, last), (following, _) in zip(spans, [*spans[1:], (len(text), 0)]):
+                    left = [(max(first, done), last)]
+                    while left:
+                        lo, hi = left.pop()
+                        if lo < hi and re.search(CUE, text[lo:hi]):
+                            saved, (share, start, end, changes, name) = closest(text[lo:hi])
+                            if share >= least_share:
+                                left += [(lo, lo + start), (lo + end, hi)]
+                                if lo + start < following:  # else the next passage holds it whole
+                                    rows.append((doc_id, name, lo + start, lo + end, saved, share, changes))
+                                    done = max(done, lo + end)
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (batch.schema.types[0], pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.string())))],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 from lakedock.llm.licenses import NOTICES, compare, license_notices
 
 FILLER = "Ordinary prose without any notice. " * 30
@@ -28,6 +30,23 @@ def test_inside_a_long_line_edited_and_twice(spark):
     assert [r.differences for r in rows if r.doc_id == 1] == [["hereby -> herewith"]]
 
 
+def test_wrapped_notices(spark):
+    names = list(NOTICES)
+    texts = []
+    for mark in ("", " * ", "# "):
+        for name in names:
+            lines = textwrap.wrap("Part of an invented tool that sorts pebbles by size. " + NOTICES[name], 72 - len(mark))
+            texts.append(FILLER + "\n" + "\n".join(mark + line for line in lines) + "\n\n" + FILLER)
+    rows = found(spark, texts)
+    assert [(r.doc_id, r.license, r.differences) for r in sorted(rows)] == [(i, names[i % len(names)], []) for i in range(len(texts))]
+
+
+def test_many_notices_in_a_row_are_each_found_once(spark):
+    text = "\n".join(f"{i} {NOTICES[name]}" for i in range(12) for name in ("MIT permission", "MIT", "BSD"))
+    rows = found(spark, [text])
+    assert len({r.start for r in rows}) == len(rows) == 36 and all(r.share == 1 for r in rows)
+
+
 def test_no_notice(spark):
     texts = [None, "", "Her driving license expired last week.", "license " * 3000, FILLER]
     assert found(spark, texts) == []
