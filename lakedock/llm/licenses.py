@@ -2,8 +2,8 @@
 
 Passages around the words that every notice uses are compressed alone and with
 each notice as a raw zstandard dictionary.  The notices that save most are
-compared word by word with the passage, which confirms one and lists the
-wording that differs.
+compared word by word with the passage first, which confirms one and lists the
+wording that differs; the others follow unless one of the first is unchanged.
 Line ends and comment marks inside a notice do not count.
 """
 
@@ -98,8 +98,9 @@ def license_notices(
 
     ``start`` and ``end`` are character offsets; ``saved`` is the share of the
     passage's compressed size that the notice saves.  The ``candidates`` best
-    savers of a passage are compared with it word by word; the closest one with
-    at least ``least_share`` of its words is reported.  Null and empty texts
+    savers of a passage are compared with it word by word, and all others too if
+    none of them is there unchanged; the closest one with at least
+    ``least_share`` of its words is reported.  Null and empty texts
     give no row, and repeated rows report their notices again.
     """
     reach = max(map(len, notices.values()), default=0) * 5 // 4 + 40  # room for comment marks and indents
@@ -118,6 +119,8 @@ def license_notices(
             saved = {name: 1 - len(c.compress(raw)) / size for name, c in given.items()}
             ranked = sorted(saved, key=lambda name: (-saved[name], name))
             checked = [(*compare(passage, notices[name]), name) for name in ranked[:candidates]]
+            if all(c[0] < 1 for c in checked):
+                checked += [(*compare(passage, notices[name]), name) for name in ranked[candidates:]]
             best = max(checked, key=lambda c: (c[0], len(notices[c[4]])))
             return saved[best[4]], best
 

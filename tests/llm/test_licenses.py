@@ -41,6 +41,14 @@ def test_wrapped_notices(spark):
     assert [(r.doc_id, r.license, r.differences) for r in sorted(rows)] == [(i, names[i % len(names)], []) for i in range(len(texts))]
 
 
+def test_short_notice_beside_phrases_of_long_ones(spark):
+    text = (
+        "Pebble is free software: you can sort with it. Released under the MIT License. Its associated documentation files "
+        "explain the rest. You may obtain a copy of the pebbles in use in source and binary forms."
+    )
+    assert [(r.license, r.share) for r in found(spark, [text])] == [("MIT", 1.0)]
+
+
 def test_many_notices_in_a_row_are_each_found_once(spark):
     text = "\n".join(f"{i} {NOTICES[name]}" for i in range(12) for name in ("MIT permission", "MIT", "BSD"))
     rows = found(spark, [text])
