@@ -55,7 +55,11 @@ def fit_letter_models(words: Iterable[tuple[str, int, int]], order: int = 5) ->
             group = marked[max(0, i + 1 - order):i + 1]
             counts[0][group] += ordinary
             counts[1][group] += toxic
-    counts = tuple(+c for c in counts)
+    return fit_letter_groups(tuple(+c for c in counts), order)
+
+
+def fit_letter_groups(counts: tuple[dict[str, int], dict[str, int]], order: int) -> LetterModels:
+    """Models from how often each letter group occurs in ordinary and in toxic texts; groups that do not occur are left out."""
     groups = counts[0].keys() | counts[1].keys()
 
     continuations: Counter = Counter()
@@ -142,22 +146,45 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
-def fit_toxicity(labelled: DataFrame, order: int = 5) -> ToxicityModel:
-    """Fit on ``labelled [key, text, toxic]``, a sample that one machine can count.
+def letter_groups(labelled: DataFrame, order: int) -> DataFrame:
+    """``[letters, t0, o0, t1, o1]``: occurrences of each letter group in toxic and ordinary texts of both halves.
 
-    Letter counts take each word once a document.  The logistic fit sees every
-    document through models of the other half of the sample, so it learns how
-    far to trust words that a model has not met.  Rows with a null label or text
-    are left out.  Without documents of both labels every text scores 0.5.
+    Each word counts once a document.  Words are summed up before they are
+    taken apart, and both sums start where the texts are.
+    """
+    names = ["t0", "o0", "t1", "o1"]
+    counts = [F.sum(((F.col("half") == h) & (F.col("toxic") == t)).cast("int")).alias(n) for n, (h, t) in zip(names, ((0, 1), (0, 0), (1, 1), (1, 0)))]
+    words = labelled.select("toxic", "half", F.explode(F.array_distinct(F.split(F.lower("text"), WORD_GAP))).alias("word"))
+    marked = words.where("word <> ''").groupBy("word").agg(*counts).withColumn("word", F.concat(F.lit(" "), "word", F.lit(" ")))
+    ending = F.transform(
+        F.sequence(F.lit(2), F.length("word")),
+        lambda end: F.col("word").substr(F.greatest(F.lit(1), end - (order - 1)), F.least(end, F.lit(order))))
+    return marked.select(F.explode(ending).alias("letters"), *names).groupBy("letters").agg(*(F.sum(n).alias(n) for n in names))
+
+
+def fit_toxicity(labelled: DataFrame, order: int = 5, per_class: int = 4000) -> ToxicityModel:
+    """Fit on ``labelled [key, text, toxic]``.
+
+    Letters are counted in all documents; only the different letter groups
+    reach the driver.  The logistic fit takes at most ``per_class`` documents of
+    each label, chosen by a hash of their key, and sees each through models of
+    the other half of all documents, so it learns how far to trust words that a
+    model has not met.  Rows with a null label or text are left out.  Without
+    documents of both labels every text scores 0.5.
     """
-    sample = labelled.where("text is not null and toxic in (0, 1)").select(
-        "text", F.col("toxic").cast("int").alias("toxic"), F.pmod(F.xxhash64("key"), F.lit(2)).cast("int").alias("half")).persist()
-    counts = [F.sum(((F.col("half") == h) & (F.col("toxic") == t)).cast("int")) for h in (0, 1) for t in (1, 0)]
-    words = (
-        sample.select("toxic", "half", F.explode(F.array_distinct(F.split(F.lower("text"), WORD_GAP))).alias("word"))
-        .where("word <> ''").groupBy("word").agg(*(c.alias(n) for c, n in zip(counts, ("t0", "o0", "t1", "o1")))).toPandas()
-    )
-    halves = [fit_letter_models(zip(words.word, words[t], words[o]), order) for t, o in (("t1", "o1"), ("t0", "o0"))]
+    known = labelled.where("text is not null and toxic in (0, 1)").select(
+        "key", "text", F.col("toxic").cast("int").alias("toxic"), F.pmod(F.xxhash64("key"), F.lit(2)).cast("int").alias("half"))
+    groups = letter_groups(known, order).toArrow()
+    letters, *columns = (groups.column(n) for n in ("letters", "t0", "o0", "t1", "o1"))
+    t0, o0, t1, o1 = (c.to_numpy() for c in columns)
+
+    def models(toxic: np.ndarray, ordinary: np.ndarray) -> LetterModels:
+        return fit_letter_groups(tuple(
+            dict(zip(letters.filter(pa.array(n > 0)).to_pylist(), n[n > 0].tolist())) for n in (ordinary, toxic)), order)
+
+    halves = [models(t1, o1), models(t0, o0)]
+    chosen = [known.where(F.col("toxic") == c).select("key").orderBy(F.xxhash64(F.lit("sample"), "key"), "key").limit(per_class) for c in (0, 1)]
+    sample = known.join(F.broadcast(chosen[0].unionByName(chosen[1])), "key", "left_semi")
     shared = labelled.sparkSession.sparkContext.broadcast(halves)
 
     def run(batches):
@@ -167,10 +194,8 @@ def fit_toxicity(labelled: DataFrame, order: int = 5) -> ToxicityModel:
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), *map(pa.array, x.T.copy())], ["toxic", "a", "b", "c"])
 
     seen = sample.select("toxic", "half", "text").mapInArrow(run, "toxic int, a double, b double, c double").toPandas()
-    sample.unpersist()
-    letters = fit_letter_models(zip(words.word, words.t0 + words.t1, words.o0 + words.o1), order)
     both = seen.toxic.nunique() == 2
-    return ToxicityModel(letters, fit_logistic(seen[["a", "b", "c"]].to_numpy(), seen.toxic.to_numpy()) if both else np.zeros(4))
+    return ToxicityModel(models(t0 + t1, o0 + o1), fit_logistic(seen[["a", "b", "c"]].to_numpy(), seen.toxic.to_numpy()) if both else np.zeros(4))
 
 
 def toxicity(model: ToxicityModel, text: Column | str, spark: SparkSession) -> Column:
@@ -189,15 +214,10 @@ def held_out(key: Column | str) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 3 == 1, F.lit(True))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> DataFrame:
-    """``[key, text, toxic]`` of at most ``per_class`` documents of each label, chosen by a hash of their id.
-
-    Held-out documents are left out.  Only the chosen ids are sent to the
-    documents, whose texts stay where they are.
-    """
-    marks = labels.where(~held_out("doc_id")).select(F.col("doc_id").alias("key"), "toxic")
-    chosen = [marks.where(F.col("toxic") == label).orderBy(F.xxhash64("key"), "key").limit(per_class) for label in (0, 1)]
-    return docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), F.col("doc_id") == F.col("key")).drop("doc_id")
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``[key, text, toxic]`` of all labelled documents that are not held out."""
+    marks = labels.select("doc_id", "toxic").where("toxic is not null").where(~held_out("doc_id"))
+    return docs.select("doc_id", "text").where(~held_out("doc_id")).join(marks, "doc_id").select(F.col("doc_id").alias("key"), "text", "toxic")
 
 
 def document_toxicity(spark: SparkSession, base_dir: str, threshold: float = 0.7) -> DataFrame:

@@ -7,8 +7,9 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from lakedock.llm.toxicity import document_toxicity, fit_letter_models, fit_toxicity, toxicity
+from lakedock.llm.toxicity import document_toxicity, fit_letter_models, fit_toxicity, held_out, labelled_documents, toxicity
 from lakedock.session import table_path
 
 
@@ -45,6 +46,17 @@ def test_odd_texts(spark):
     assert got[0] == got[1] == got[2] < 0.7 and got[3] < 0.7 < min(got[4], got[5])
 
 
+def test_letters_of_all_labelled_documents_count(spark):
+    """The insult is made up for the test; it is only in the documents that any choice by hash takes last."""
+    labels = spark.range(18000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
+    last = labels.where("toxic = 1").where(~held_out("doc_id")).orderBy(F.desc(F.xxhash64("doc_id"))).limit(30)
+    insults = F.broadcast(last.select("doc_id", F.lit(" zugglehead").alias("insult")))
+    docs = labels.join(insults, "doc_id", "left").select("doc_id", F.concat(
+        F.lit("tone rain "), F.when(F.col("toxic") == 1, "grumbo").otherwise("noun"), F.coalesce("insult", F.lit(""))).alias("text"))
+    model = fit_toxicity(labelled_documents(docs, labels))
+    assert "zuggl" in model.letters.seen and model.letters.word_score("zugglehead") > 1 > abs(model.letters.word_score("tone"))
+
+
 def test_no_labels(spark):
     model = fit_toxicity(spark.createDataFrame([], "key bigint, text string, toxic int"))
     assert model.score(pa.array(["any", None])).tolist() == [0.5, 0.5]
