@@ -3,8 +3,8 @@
 Rows are dealt into shards that fit in memory.  A shard keeps, for each tree, a
 sorted array of long hash strings: every symbol names the axis of a random
 rotation that a vector lies closest to.  A query descends to its longest
-matching prefixes and then ascends in all trees at once until enough candidates
-share a prefix with it; their exact products decide.  Queries stream past each
+matching prefixes and then ascends in all trees at once until enough different
+rows share a prefix with it; their exact products decide.  Queries stream past each
 shard in batches, and the best of all shards are merged.
 """
 
@@ -58,9 +58,7 @@ class Forest:
             for length in range(1, self.symbols + 1):
                 rest = self.base ** (self.symbols - length)
                 spans[length, tree] = np.searchsorted(strings, [own // rest * rest, (own // rest + 1) * rest])
-        shared = (spans[:, :, 1] - spans[:, :, 0]).sum(axis=1)
-        shared[0] = candidates
-        length = self.symbols - (shared[::-1] >= candidates).argmax(axis=0)
+        length = self.depths(spans, max(k, candidates))
         rows, scores = np.full((n, k), -1), np.full((n, k), -np.inf)
         for tree, order in enumerate(self.order):
             todo = np.flatnonzero(length > 0) if tree else np.arange(n)
@@ -73,6 +71,20 @@ class Forest:
                     self.merge(rows, scores, some, near, queries[some] @ self.vectors[near].T)
         return rows, scores
 
+    def depths(self, spans: np.ndarray, least: int) -> np.ndarray:
+        """Longest prefix that ``least`` different rows share with each query in any tree; 0, which is all rows, if none is."""
+        sizes = spans[:, :, 1] - spans[:, :, 0]
+        length = np.zeros(spans.shape[-1], int)
+        for depth in range(1, self.symbols + 1):
+            length[sizes[depth].max(axis=0) >= least] = depth
+            for query in np.flatnonzero((length < depth) & (sizes[depth].sum(axis=0) >= least)):
+                seen = np.zeros(len(self.vectors), bool)
+                for order, lo, hi in zip(self.order, *spans[depth, :, :, query].T):
+                    seen[order[lo:hi]] = True
+                if np.count_nonzero(seen) >= least:
+                    length[query] = depth
+        return length
+
     @staticmethod
     def merge(rows: np.ndarray, scores: np.ndarray, some: np.ndarray, near: np.ndarray, products: np.ndarray) -> None:
         """Put the best of ``products`` into the lists of the queries ``some``, each row once."""

@@ -7,7 +7,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from lakedock.llm.neighbours import nearest, nearest_embeddings
+from lakedock.llm.neighbours import Forest, nearest, nearest_embeddings
 from lakedock.session import table_path
 
 
@@ -31,6 +31,19 @@ def test_recall(spark, data_root):
     assert all(np.isclose(found[p], wanted[p], rtol=0, atol=1e-12) for p in wanted if p in found)
 
 
+def test_recall_among_near_copies():
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(8000, 64))
+    at = 0
+    for size in [12, 13, 15, 17, 20] * 20:
+        vectors[at:at + size] = vectors[at] + rng.normal(size=(size, 64)) * 1e-3
+        at += size
+    queries = vectors[:at:7]
+    rows, _ = Forest(vectors, trees=80, symbols=3).search(queries, 21, 1000)
+    best = np.argsort(-(queries @ vectors.T), axis=1)[:, :21]
+    assert (rows >= 0).all() and np.mean([np.isin(b, r).mean() for b, r in zip(best, rows)]) >= 0.93
+
+
 def test_copies_odd_vectors_and_few_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(i, [1.0, 2.0]) for i in range(60)] + [(60, [3.0, 0.5]), (61, None), (62, [0.0, 0.0]), (63, [1.0, None]), (64, [nan, 1.0]), (65, [inf, 1.0]), (80, [-1.0, 0.0])]
