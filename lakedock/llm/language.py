@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.session import table_path
@@ -104,10 +104,9 @@ def train(
 
 
 def sample_windows(labelled: DataFrame, per_language: int, per_text: int) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Windows of up to ``per_language`` texts of each language, ``per_text`` of each spread over its whole length."""
-    order = F.xxhash64(F.lit("sample"), "key")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(order, "key"))
-    chosen = labelled.select("key", "lang").withColumn("place", place).where(F.col("place") <= per_language).select("key").distinct()
+    """Windows of about ``per_language`` texts of each language, ``per_text`` of each spread over its whole length."""
+    counts = labelled.groupBy("lang").count()
+    part = F.pmod(F.xxhash64(F.lit("sample"), "key"), F.lit(1 << 30))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,7 +117,8 @@ def sample_windows(labelled: DataFrame, per_language: int, per_text: int) -> tup
                     langs.append(lang), found.append(rows[i].tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(found, pa.binary())], ["lang", "bytes"])
 
-    texts = labelled.join(F.broadcast(chosen), "key", "left_semi").select("lang", F.col("text").cast("binary").alias("text"))
+    chosen = labelled.join(F.broadcast(counts), "lang").where(part * F.col("count") < F.lit(per_language << 30))
+    texts = chosen.select("lang", F.col("text").cast("binary").alias("text"))
     seen = texts.mapInArrow(run, "lang string, bytes binary").orderBy("lang", "bytes").toArrow()
     languages = sorted(set(seen.column("lang").to_pylist()))
     number = {lang: i for i, lang in enumerate(languages)}
@@ -129,11 +129,11 @@ def sample_windows(labelled: DataFrame, per_language: int, per_text: int) -> tup
 def fit_language(labelled: DataFrame, per_language: int = 1000, per_text: int = 6) -> Network | None:
     """A network fitted on ``labelled [key, text, lang]``; none if no text has a language.
 
-    At most ``per_language`` texts of each language, chosen by a hash of their
-    key, reach the driver, as ``per_text`` windows each.  Rows with a null label
+    About ``per_language`` texts of each language, a share chosen by a hash of
+    their key, reach the driver, as ``per_text`` windows each.  Rows with a null label
     or text, or without any text, are left out.
     """
-    rows, labels, languages = sample_windows(labelled.where("text <> '' and lang is not null"), per_language, per_text)
+    rows, labels, languages = sample_windows(labelled.select("key", "text", "lang").where("text <> '' and lang is not null"), per_language, per_text)
     return train(rows, labels, languages) if languages else None
 
 

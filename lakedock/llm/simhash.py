@@ -165,13 +165,16 @@ def one_of_each(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, bands: int = 6,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates: the one of the smallest id, those without an id last."""
+    """``docs`` with one document of each group of near-duplicates: the one of the smallest id, those without an id last.
+
+    Whole documents move once: repeated rows and rows to drop are found by the same key.
+    """
     found = rooted(cut(fingerprints(docs, shingle_words, id_col, text_col)), max_distance, bands)
-    kept = found.groupBy("root").agg(F.min("least").alias("kept")).select("kept.doc_id", "kept.text_hash")
-    text_hash = F.xxhash64(docs[text_col])
-    rows = docs.join(kept, docs[id_col].eqNullSafe(kept.doc_id) & (text_hash == kept.text_hash), "left_semi")
-    again = Window.partitionBy(id_col, F.xxhash64(text_col)).orderBy(F.lit(0))
-    return rows.select("*", F.row_number().over(again).alias("_again")).where("_again = 1").drop("_again")
+    kept = found.groupBy("root").agg(F.min("least").alias("least")).select(F.struct("least.doc_id", "least.text_hash").alias("row"))
+    rows = docs.select(F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash")).alias("row"), F.struct("*").alias("document"))
+    again = F.row_number().over(Window.partitionBy("row").orderBy(F.lit(0)))
+    first = rows.withColumn("again", again).where("again = 1")
+    return first.join(kept, "row", "left_semi").select("document.*")
 
 
 def simhash_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -146,15 +146,18 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
-def letter_groups(labelled: DataFrame, order: int) -> DataFrame:
+def letter_groups(docs: DataFrame, labels: DataFrame, order: int) -> DataFrame:
     """``[letters, t0, o0, t1, o1]``: occurrences of each letter group in toxic and ordinary texts of both halves.
 
-    Each word counts once a document.  Words are summed up before they are
-    taken apart, and both sums start where the texts are.
+    Each word counts once a document, so only a text's different words are
+    brought to its label, once and by the same plan at every size.  Words are
+    summed up before they are taken apart.
     """
     names = ["t0", "o0", "t1", "o1"]
     counts = [F.sum(((F.col("half") == h) & (F.col("toxic") == t)).cast("int")).alias(n) for n, (h, t) in zip(names, ((0, 1), (0, 0), (1, 1), (1, 0)))]
-    words = labelled.select("toxic", "half", F.explode(F.array_distinct(F.split(F.lower("text"), WORD_GAP))).alias("word"))
+    different = F.array_join(F.array_distinct(F.split(F.lower("text"), WORD_GAP)), " ")
+    texts = docs.select("key", different.alias("words"))
+    words = texts.join(labels.hint("merge"), "key").select("toxic", half("key").alias("half"), F.explode(F.split("words", " ")).alias("word"))
     marked = words.where("word <> ''").groupBy("word").agg(*counts).withColumn("word", F.concat(F.lit(" "), "word", F.lit(" ")))
     ending = F.transform(
         F.sequence(F.lit(2), F.length("word")),
@@ -162,19 +165,24 @@ def letter_groups(labelled: DataFrame, order: int) -> DataFrame:
     return marked.select(F.explode(ending).alias("letters"), *names).groupBy("letters").agg(*(F.sum(n).alias(n) for n in names))
 
 
-def fit_toxicity(labelled: DataFrame, order: int = 5, per_class: int = 4000) -> ToxicityModel:
-    """Fit on ``labelled [key, text, toxic]``.
+def half(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(2)).cast("int")
 
-    Letters are counted in all documents; only the different letter groups
-    reach the driver.  The logistic fit takes at most ``per_class`` documents of
-    each label, chosen by a hash of their key, and sees each through models of
-    the other half of all documents, so it learns how far to trust words that a
-    model has not met.  Rows with a null label or text are left out.  Without
-    documents of both labels every text scores 0.5.
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, order: int = 5, per_class: int = 4000) -> ToxicityModel:
+    """Fit on the texts of ``docs [key, text]`` that ``labels [key, toxic]`` marks.
+
+    Letters are counted in all labelled documents; only the different letter
+    groups reach the driver.  The logistic fit takes at most ``per_class``
+    documents of each label, chosen by a hash of their key, and sees each
+    through models of the other half of all documents, so it learns how far to
+    trust words that a model has not met.  Rows with a null label or text are
+    left out; a repeated label counts once, and of two different ones toxic
+    holds.  Without documents of both labels every text scores 0.5.
     """
-    known = labelled.where("text is not null and toxic in (0, 1)").select(
-        "key", "text", F.col("toxic").cast("int").alias("toxic"), F.pmod(F.xxhash64("key"), F.lit(2)).cast("int").alias("half"))
-    groups = letter_groups(known, order).toArrow()
+    known = docs.select("key", "text").where("text is not null")
+    marks = labels.where("toxic in (0, 1)").groupBy("key").agg(F.max("toxic").cast("int").alias("toxic"))
+    groups = letter_groups(known, marks, order).toArrow()
     letters, *columns = (groups.column(n) for n in ("letters", "t0", "o0", "t1", "o1"))
     t0, o0, t1, o1 = (c.to_numpy() for c in columns)
 
@@ -183,17 +191,18 @@ def fit_toxicity(labelled: DataFrame, order: int = 5, per_class: int = 4000) ->
             dict(zip(letters.filter(pa.array(n > 0)).to_pylist(), n[n > 0].tolist())) for n in (ordinary, toxic)), order)
 
     halves = [models(t1, o1), models(t0, o0)]
-    chosen = [known.where(F.col("toxic") == c).select("key").orderBy(F.xxhash64(F.lit("sample"), "key"), "key").limit(per_class) for c in (0, 1)]
-    sample = known.join(F.broadcast(chosen[0].unionByName(chosen[1])), "key", "left_semi")
-    shared = labelled.sparkSession.sparkContext.broadcast(halves)
+    present = marks.join(docs.select("key").hint("merge"), "key", "left_semi")
+    chosen = [present.where(F.col("toxic") == c).orderBy(F.xxhash64(F.lit("sample"), "key"), "key").limit(per_class) for c in (0, 1)]
+    sample = known.join(F.broadcast(chosen[0].unionByName(chosen[1])), "key")
+    shared = docs.sparkSession.sparkContext.broadcast(halves)
 
     def run(batches):
         for batch in batches:
-            half = batch.column("half").to_numpy()
-            x = np.where((half == 0)[:, None], *(describe(m, batch.column("text")) for m in shared.value))
+            own = batch.column("half").to_numpy()
+            x = np.where((own == 0)[:, None], *(describe(m, batch.column("text")) for m in shared.value))
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), *map(pa.array, x.T.copy())], ["toxic", "a", "b", "c"])
 
-    seen = sample.select("toxic", "half", "text").mapInArrow(run, "toxic int, a double, b double, c double").toPandas()
+    seen = sample.select("toxic", half("key").alias("half"), "text").mapInArrow(run, "toxic int, a double, b double, c double").toPandas()
     both = seen.toxic.nunique() == 2
     return ToxicityModel(models(t0 + t1, o0 + o1), fit_logistic(seen[["a", "b", "c"]].to_numpy(), seen.toxic.to_numpy()) if both else np.zeros(4))
 
@@ -214,15 +223,15 @@ def held_out(key: Column | str) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 3 == 1, F.lit(True))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``[key, text, toxic]`` of all labelled documents that are not held out."""
-    marks = labels.select("doc_id", "toxic").where("toxic is not null").where(~held_out("doc_id"))
-    return docs.select("doc_id", "text").where(~held_out("doc_id")).join(marks, "doc_id").select(F.col("doc_id").alias("key"), "text", "toxic")
+def fit_on_documents(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """:func:`fit_toxicity` on ``docs [doc_id, text]`` and ``labels [doc_id, toxic]``, without the held-out third."""
+    docs, labels = (df.where(~held_out("doc_id")).select(F.col("doc_id").alias("key"), c) for df, c in ((docs, "text"), (labels, "toxic")))
+    return fit_toxicity(docs, labels)
 
 
 def document_toxicity(spark: SparkSession, base_dir: str, threshold: float = 0.7) -> DataFrame:
     """Toxicity of all documents, by models fitted on labelled documents outside the held-out third."""
     docs = spark.read.parquet(table_path(base_dir, "documents"))
-    model = fit_toxicity(labelled_documents(docs, spark.read.parquet(table_path(base_dir, "labels"))))
+    model = fit_on_documents(docs, spark.read.parquet(table_path(base_dir, "labels")))
     scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), toxicity(model, "text", spark).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
