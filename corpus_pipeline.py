@@ -15,13 +15,13 @@ from lakedock.llm.decontamination import benchmark_matches
 from lakedock.llm.mixing import mix, word_count
 from lakedock.llm.simhash import one_of_each
 from lakedock.llm.token_output import load_encoding, write_shards
-from lakedock.llm.toxicity import fit_toxicity, labelled_documents, toxicity
+from lakedock.llm.toxicity import fit_on_documents, toxicity
 from lakedock.session import scratch_folder, table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that score under 0.7 for toxicity, those without words included."""
-    model = fit_toxicity(labelled_documents(docs, spark.read.parquet(table_path(base_dir, "labels"))))
+    model = fit_on_documents(docs, spark.read.parquet(table_path(base_dir, "labels")))
     return docs.where(toxicity(model, "text", spark) < 0.7)
 
 
