@@ -25,6 +25,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
+from lakedock.operators.balance import deal_by_size
+
 # Readers and the copier run in tasks; ship them by value so executors need
 # not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -166,11 +168,17 @@ def copy_files(copies: DataFrame, root: str, partitions: int | None = None) -> D
     """Copy each ``[path, landing_path]`` to ``<root>/<landing_path>`` byte for byte, inside tasks.
 
     A manifest is small, so it is spread over ``partitions`` tasks (default:
-    one per core) before copying.  Returns ``[path, landing_path, bytes,
-    error, worker]`` lazily; write it once, since every action copies again.
+    one per core) before copying: by bytes if it has a column ``size``, so that
+    no task copies much more than its share unless one file does, else by
+    count.  Returns ``[path, landing_path, bytes, error, worker]`` lazily; write
+    it once, since every action copies again.
     """
     n = partitions or copies.sparkSession.sparkContext.defaultParallelism
-    return copies.select("path", "landing_path").repartition(n).mapInArrow(_copier(root), COPIED_SCHEMA)
+    if "size" in copies.columns:
+        dealt = deal_by_size(copies.select("path", "landing_path", "size"), [], "path", "size", n).repartitionById(n, "worker")
+    else:
+        dealt = copies.repartition(n)
+    return dealt.select("path", "landing_path").mapInArrow(_copier(root), COPIED_SCHEMA)
 
 
 def read_csv_strings(spark: SparkSession, paths: str | list[str]) -> DataFrame:

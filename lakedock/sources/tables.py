@@ -51,6 +51,11 @@ TRANSFER_LOG_SCHEMA = (
     "log_id bigint, run_id bigint, worker_host string, logged_at timestamp, file_name string"
 )
 
+COPY_ATTEMPTS_SCHEMA = (
+    "attempt_id bigint, entry_id bigint, run_id bigint, attempt_no int, worker_host string, started_at timestamp, ended_at timestamp, "
+    "outcome string, error string, bytes_written bigint, crc32c string"
+)
+
 NOTICE_ATTRIBUTES = (
     "bucketId",
     "objectId",
@@ -77,6 +82,7 @@ SCHEMAS = {
     "remote_listing": REMOTE_LISTING_SCHEMA,
     "file_bodies": FILE_BODIES_SCHEMA,
     "transfer_log": TRANSFER_LOG_SCHEMA,
+    "copy_attempts": COPY_ATTEMPTS_SCHEMA,
     "bucket_notices": BUCKET_NOTICES_SCHEMA,
     "object_versions": OBJECT_VERSIONS_SCHEMA,
 }
@@ -110,5 +116,9 @@ def transfer_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "transfer_log")
 
 
+def copy_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "copy_attempts")
+
+
 def bucket_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "bucket_notices")
