@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from lakedock.functions.checksums import CHUNK, HELD, crc32c, crc32c_of
 from lakedock.operators.balance import deal_by_size
+from lakedock.plans import transfers
+from tests.oracle import assert_same, duck
 
 
 def plain_crc32c(data: bytes) -> int:
@@ -51,3 +53,34 @@ def test_no_worker_gets_more_than_its_share_and_one_file(spark, workers):
     for run in {r[1] for r in rows}:
         sizes = [r[2] or 0 for r in rows if r[1] == run]
         assert max(r.bytes for r in held if r.run == run) <= sum(sizes) / workers + max(sizes)
+
+
+@pytest.mark.parametrize("base", ["sf_dir", "odd_dir"])
+def test_copies_on_the_tables(spark, request, base, tmp_folder):
+    base_dir = request.getfixturevalue(base)
+    con = duck(base_dir)
+    most = dict(con.execute(transfers.BALANCED_BYTES_SQL).fetchall())
+    held = transfers.balance_copy_work(spark, base_dir).groupBy("run_id", "worker").agg(F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("bytes")).collect()
+    assert {r.run_id for r in held} == most.keys() and all(r.bytes <= most[r.run_id] for r in held)
+
+    bodies = {i: bytes(b) for i, b in con.execute("SELECT content_id, body FROM file_bodies").fetchall()}
+    content = dict(con.execute("SELECT entry_id, content_id FROM remote_listing").fetchall())
+    written = dict(con.execute("SELECT attempt_id, bytes_written FROM copy_attempts WHERE outcome = 'ok'").fetchall())
+    found = transfers.verify_copied_crc32c(spark, base_dir).collect()
+    assert {r.attempt_id for r in found} == written.keys()
+    for r in found:
+        body = bodies.get(content.get(r.entry_id))
+        expected = None if body is None else base64.b64encode(crc32c_of([body])[0].to_bytes(4, "big")).decode()
+        short = body is not None and written[r.attempt_id] is not None and written[r.attempt_id] < len(body)
+        verdict = "no_source" if body is None else "no_checksum" if r.crc32c is None else "match" if r.crc32c == expected else "truncated" if short else "mismatch"
+        assert (r.expected, r.verdict) == (expected, verdict)
+
+    recovered = transfers.recover_failed_copies(spark, base_dir, f"{tmp_folder}/r")
+    assert_same(recovered, con, transfers.RECOVER_FAILED_COPIES_SQL)
+    last = {}
+    for r in recovered.where("status = 'recovered'").orderBy("last_listed_at", "host_alias", "remote_dir", "content_id").collect():
+        last[r.entry_name] = r.content_id
+    for name, content_id in last.items():
+        with open(f"{tmp_folder}/r/landing/raw/{name}", "rb") as f:
+            assert f.read() == bodies[content_id]
+    assert spark.read.parquet(f"{tmp_folder}/r/receipts").count() == recovered.where("status = 'recovered'").count()
