@@ -45,69 +45,21 @@ def batch_day(ts: str = "updated_at"):
     return utc_date(ts)
 
 
-def merge_versions(current: DataFrame | None, batch: DataFrame, day, columns: list[str]) -> DataFrame:
-    """Merge one daily batch into a table keyed by ``order_id``.
-
-    A row replaces the stored one only if its ``(result_seq, updated_at)`` is
-    greater; an equal row changes nothing.  ``applied_batches`` counts the
-    days that held the order and ``last_batch`` the latest of them, so merging
-    the same day again leaves the table as it was.
-    """
-    key = F.struct(*[F.col(c) for c in VERSION_KEY])
-    row = F.struct(*[F.col(quoted(c)) for c in columns])
-    incoming = batch.groupBy("order_id").agg(F.max_by(row, key).alias("new_row"))
-    d = F.lit(day).cast("date")
-    if current is None:
-        merged = incoming.select(
-            "order_id", F.col("new_row").alias("row"), F.lit(1).cast("bigint").alias("applied_batches"), d.alias("last_batch")
-        )
-    else:
-        stored = current.select(
-            "order_id", F.struct(*[F.col(quoted(c)) for c in columns]).alias("old_row"), "applied_batches", "last_batch"
-        )
-        j = stored.join(incoming, "order_id", "full_outer")
-        old_key = F.struct(*[F.col("old_row").getField(c) for c in VERSION_KEY])
-        new_key = F.struct(*[F.col("new_row").getField(c) for c in VERSION_KEY])
-        chosen = (
-            F.when(F.col("new_row").isNull(), F.col("old_row"))
-            .when(F.col("old_row").isNull(), F.col("new_row"))
-            .when(new_key > old_key, F.col("new_row"))
-            .otherwise(F.col("old_row"))
-        )
-        fresh = F.col("new_row").isNotNull() & (F.col("last_batch").isNull() | (d > F.col("last_batch")))
-        merged = j.select(
-            "order_id",
-            chosen.alias("row"),
-            (F.coalesce(F.col("applied_batches"), F.lit(0)) + F.when(fresh, 1).otherwise(0)).cast("bigint").alias("applied_batches"),
-            F.when(fresh, d).otherwise(F.col("last_batch")).alias("last_batch"),
-        )
-    return merged.select(
-        "order_id",
-        *[F.col("row").getField(c).alias(c) for c in columns if c != "order_id"],
-        "applied_batches",
-        "last_batch",
-    )
-
-
 def current_orders(df: DataFrame, columns: list[str]) -> DataFrame:
-    """The end state of merging every daily batch: latest version and the number of days with rows."""
-    key = F.struct(*[F.col(c) for c in VERSION_KEY])
-    grouped = df.groupBy("order_id").agg(
-        F.max_by(F.struct(*[F.col(quoted(c)) for c in columns]), key).alias("row"),
-        F.count_distinct(batch_day()).alias("applied_batches"),
-    )
-    return grouped.select(
-        "order_id",
-        *[F.col("row").getField(c).alias(c) for c in columns if c != "order_id"],
-        "applied_batches",
-    )
+    """The latest version of each order, ``days`` with rows of it, and their number ``applied_batches``."""
+    rows = df.select(*columns, F.array(batch_day()).alias("days"))
+    return add_orders(rows, columns)
 
 
-def add_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Two tables of current orders over different days as one: the greater version stays, day counts add up."""
-    columns = [c for c in stored.columns if c != "applied_batches"]
-    both = stored.unionByName(incoming).groupBy("order_id").agg(
+def add_orders(orders: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows ``[*columns, days]`` of any days, in any order and repeated, as one row an order.
+
+    The greatest version stays and days are united, so adding rows a second time changes nothing.
+    """
+    merged = orders.groupBy("order_id").agg(
         F.max_by(F.struct(*[F.col(quoted(c)) for c in columns]), F.struct(*[F.col(c) for c in VERSION_KEY])).alias("row"),
-        F.sum("applied_batches").alias("applied_batches"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("days")))).alias("days"),
     )
-    return both.select(*[F.col("row").getField(c).alias(c) for c in columns], "applied_batches")
+    return merged.select(
+        "order_id", *[F.col("row").getField(c).alias(c) for c in columns if c != "order_id"], "days",
+        F.size("days").cast("bigint").alias("applied_batches"))

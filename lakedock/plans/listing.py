@@ -29,25 +29,23 @@ class IngestError(RuntimeError):
 def write_receipts(receipts: DataFrame, location: str, time_column: str = "listed_at") -> None:
     """Record receipts tagged with ``run_id``; writing a run again replaces only that run's receipts.
 
-    Receipts are partitioned by the UTC day of ``time_column``, so a day's runs
-    share one partition rather than one each.  A write reads the days it
-    touches (and any day holding an earlier write of its runs), drops the runs
-    it brings, adds its receipts, stages the result and replaces just those
-    day partitions.
+    A run's receipts share one partition, the UTC day of ``time_column`` when
+    the run was first recorded, with the other runs of that day.  A rerun on
+    another day goes to the same partition, so it always finds its old receipts
+    there.  A write reads the partitions it touches, drops the runs it brings,
+    adds its receipts, stages the result and replaces just those partitions.
     """
     spark = receipts.sparkSession
-    tagged = receipts.withColumn("day", utc_date(time_column))
+    days = receipts.groupBy("run_id").agg(F.min(utc_date(time_column)).alias("day"))
     if sinks.path_exists(spark, location):
-        runs = tagged.select("run_id").distinct()
-        existing = spark.read.schema(tagged.schema).parquet(location)
-        # Days holding an earlier write of these runs are rewritten too.
-        earlier = existing.select("run_id", "day").join(runs, "run_id", "left_semi").select("day")
-        days = [r[0] for r in tagged.select("day").union(earlier).distinct().collect()]
-        current = existing.where(F.col("day").isin(days))
-        kept = current.join(runs, "run_id", "left_anti")
-        merged = kept.unionByName(tagged)
+        existing = spark.read.schema(receipts.withColumn("day", utc_date(time_column)).schema).parquet(location)
+        home = existing.join(days.select("run_id"), "run_id", "left_semi").groupBy("run_id").agg(F.min("day").alias("home"))
+        days = days.join(home, "run_id", "left").select("run_id", F.coalesce("home", "day").alias("day"))
+        touched = [r[0] for r in days.select("day").distinct().collect()]
+        kept = existing.where(F.col("day").isin(touched)).join(days, "run_id", "left_anti")
+        merged = kept.unionByName(receipts.join(days, "run_id"))
     else:
-        merged = tagged
+        merged = receipts.join(days, "run_id")
     # Stage first: the overwrite must not read the partitions it replaces.
     staged = scratch_folder(spark, "receipts-staging")
     merged.write.parquet(staged)

@@ -28,28 +28,32 @@ def upsert_order_results(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_batches(spark: SparkSession, rows: DataFrame, location: str, columns: list[str] = UPSERT_COLUMNS) -> DataFrame:
-    """Merge the days not yet merged into a versioned table at ``location`` and return the current version.
-
-    Each UTC day is one batch.  Keeping the greatest version of an order gives
-    the same table in any order of days, so all days that wait are merged in
-    one pass.  The new version is recorded with its days in a commit log only
-    once it is written: a stop in between leaves the last one current, and a
-    rerun skips the days already committed.
+    """Merge days that are new or have other rows than before into a versioned table at ``location``; returns the current version.
+
+    Each UTC day is one batch.  Keeping the greatest version of an order and
+    uniting its days gives the same table in any order and however often rows
+    come, so all days that wait are merged in one pass, and a row that arrives
+    after its day still counts.  The new version is recorded with its days, their
+    number of rows and a checksum, only once it is written: a stop in between
+    leaves the last one current, and a rerun skips days that have not changed.
     """
     log = f"{location}/_commits"
-    schema = "day date, version int"
+    schema = "day date, rows bigint, checksum decimal(38,0), version int"
     done = spark.read.schema(schema).json(log) if sinks.path_exists(spark, log) else spark.createDataFrame([], schema)
     last = done.agg(F.max("version")).first()[0]
-    waiting = rows.withColumn("_day", ops.batch_day()).join(done.select(F.col("day").alias("_day")), "_day", "left_anti")
-    days = waiting.select("_day").distinct().collect()
-    if days or last is None:
+    dated = rows.select(*columns, ops.batch_day().alias("day"))
+    found = dated.groupBy("day").agg(F.count("*").alias("rows"), F.sum(F.xxhash64(*columns).cast("decimal(20,0)")).cast("decimal(38,0)").alias("checksum"))
+    changed = found.join(done, ["day", "rows", "checksum"], "left_anti").collect()
+    if changed or last is None:
+        waiting = dated.where(F.col("day").isin([r["day"] for r in changed]))
         merged = ops.current_orders(waiting, columns)
         if last is not None:
-            merged = ops.add_orders(spark.read.parquet(f"{location}/v_{last}"), merged)
+            both = spark.read.parquet(f"{location}/v_{last}").unionByName(merged)
+            merged = ops.add_orders(both, columns)
         last = (last or 0) + 1
         merged.write.mode("overwrite").parquet(f"{location}/v_{last}")
-        spark.createDataFrame([(r["_day"], last) for r in days], schema).coalesce(1).write.mode("append").json(log)
-    return spark.read.parquet(f"{location}/v_{last}")
+        spark.createDataFrame([(*r, last) for r in changed], schema).coalesce(1).write.mode("append").json(log)
+    return spark.read.parquet(f"{location}/v_{last}").drop("days")
 
 
 _ALL_COLUMNS = ", ".join(f.split()[0] for f in ORDER_RESULTS_SCHEMA.split(", "))

@@ -162,6 +162,9 @@ def test_receipts_rerun_on_another_day_replaces_the_run(spark, tmp_folder):
     plans.write_receipts(spark.createDataFrame([(1, "a2.csv", day2)], schema), at, "copied_at")
     got = sorted((r["run_id"], r["entry_name"]) for r in spark.read.parquet(at).collect())
     assert got == [(1, "a2.csv"), (2, "b.csv")]
+    for day in (day1 - dt.timedelta(days=5), day2, day1):  # alone in its day at first
+        plans.write_receipts(spark.createDataFrame([(3, f"{day.day}.csv", day)], schema), at, "copied_at")
+    assert [r.entry_name for r in spark.read.parquet(at).where("run_id = 3").collect()] == ["2.csv"]
 
 
 def test_every_listed_copy_is_made_and_a_failure_stays_in_its_run(spark, tmp_folder):

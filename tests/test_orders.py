@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from lakedock.operators import orders as ops
 from lakedock.plans import orders as plans
 from lakedock.sources.tables import order_results
 from tests.oracle import assert_same, duck, rows_of_spark
@@ -36,25 +39,37 @@ def test_daily_merge_equals_end_state_and_reruns_change_nothing(spark, odd_dir,
 
 
 ROW = st.tuples(st.integers(1, 4), st.integers(0, 3), st.integers(0, 2), st.integers(0, 23))
+SCHEMA = "order_id bigint, result_seq int, updated_at timestamp, patient_id bigint, result_status_common_key string"
 
 
-@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(ROW, min_size=1, max_size=20))
-def test_daily_merges_equal_one_pass_and_repeats_change_nothing(spark, rows):
-    import datetime as dt
+def versions(rows):
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    return [(o, s, t0 + dt.timedelta(days=d, hours=h), 100 + o, f"v{s}") for o, s, d, h in rows]
 
-    from lakedock.operators import orders as ops
 
-    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-    data = [(o, s, t0 + dt.timedelta(days=d, hours=h), 100 + o, f"v{s}") for o, s, d, h in rows]
-    schema = "order_id bigint, result_seq int, updated_at timestamp, patient_id bigint, result_status_common_key string"
-    df = spark.createDataFrame(data, schema)
-    cols = ["order_id", "result_seq", "updated_at", "patient_id", "result_status_common_key"]
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(ROW, min_size=1, max_size=20), st.randoms())
+def test_merges_in_any_order_equal_one_pass_and_repeats_change_nothing(spark, rows, random):
+    want = ops.current_orders(spark.createDataFrame(versions(rows), SCHEMA), plans.UPSERT_COLUMNS)
+    parts = [rows[i::3] for i in range(3)] * 2
+    random.shuffle(parts)
     current = None
-    for day in sorted({r[2].date() for r in data}):
-        batch = df.where(ops.batch_day() == day)
-        for _ in range(2):
-            merged = ops.merge_versions(current, batch, day, cols)
-            current = spark.createDataFrame(merged.collect(), merged.schema)
-    want = ops.current_orders(df, cols)
-    assert rows_of_spark(current.drop("last_batch").select(*want.columns)) == rows_of_spark(want)
+    for part in filter(None, parts):
+        merged = ops.current_orders(spark.createDataFrame(versions(part), SCHEMA), plans.UPSERT_COLUMNS)
+        merged = merged if current is None else ops.add_orders(current.unionByName(merged), plans.UPSERT_COLUMNS)
+        current = spark.createDataFrame(merged.collect(), merged.schema)
+    assert rows_of_spark(current) == rows_of_spark(want)
+
+
+def test_a_row_that_comes_after_its_day_still_counts(spark, tmp_folder):
+    location = f"{tmp_folder}/orders"
+
+    def merge(*rows):
+        merged = plans.upsert_batches(spark, spark.createDataFrame(versions(rows), SCHEMA), location)
+        return {r.order_id: (r.result_seq, r.applied_batches) for r in merged.collect()}
+
+    first = [(1, 0, 0, 5), (2, 1, 0, 6), (1, 1, 1, 5)]
+    assert merge(*first) == {1: (1, 2), 2: (1, 1)}
+    assert merge(*first, (2, 2, 0, 9)) == {1: (1, 2), 2: (2, 1)}
+    assert merge((3, 0, 0, 1)) == {1: (1, 2), 2: (2, 1), 3: (0, 1)}
+    assert merge(*first) == {1: (1, 2), 2: (2, 1), 3: (0, 1)}
