@@ -1,8 +1,8 @@
 """Benchmark items inside training documents, exact, edited or cut.
 
-Runs of five words taken from the items are looked up in every document.  Each
-marks a passage, which Smith-Waterman alignment compares with the item word by
-word, passages with rare runs first.  A passage that holds too few of the item's
+Seeds of three words taken from the items are looked up in every document, also
+where one word between them differs.  Each marks a passage, which Smith-Waterman
+alignment compares with the item word by word, passages with rare seeds first.  A passage that holds too few of the item's
 words to reach the least score, as around a common phrase, is not aligned.
 Documents are read twice and never shuffled.
 """
@@ -28,6 +28,9 @@ INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 IS_WORD = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 SLICE = 4 << 20
 
+SEED_SHAPES = ((1, 2), (1, 3), (2, 3))
+"""Where the second and third word of a seed are.  A copy that keeps two thirds of an item's words has one of these somewhere."""
+
 
 @dataclass
 class Words:
@@ -39,14 +42,18 @@ class Words:
     end: np.ndarray
     hash: np.ndarray
 
-    def runs(self, n: int) -> np.ndarray:
-        """Hash of the ``n`` words from each word on; the last ``n - 1`` words start no run, nor do runs across texts."""
-        size = max(0, len(self.hash) - n + 1)
-        out = np.zeros(size, np.uint64)
-        for k in range(n):
-            out = (out ^ (out >> np.uint64(29))) * MULTIPLIER + self.hash[k:k + size]
-        out[self.text[:size] != self.text[n - 1:]] = 0
-        return out
+    def seeds(self) -> tuple[np.ndarray, np.ndarray]:
+        """First word and hash of every three words that follow each other, one word in between at most left out; none goes across texts."""
+        places, hashes = [], []
+        for second, third in SEED_SHAPES:
+            size = max(0, len(self.hash) - third)
+            out = self.hash[:size]
+            for k in (second, third):
+                out = (out ^ (out >> np.uint64(29))) * MULTIPLIER + self.hash[k:k + size]
+            at = np.flatnonzero(self.text[:size] == self.text[third:])
+            places.append(at)
+            hashes.append(out[at])
+        return np.concatenate(places), np.concatenate(hashes)
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -84,7 +91,6 @@ class Items:
     words: list[np.ndarray]
     seeds: np.ndarray
     owners: dict[int, list[int]]
-    seed_words: int
     frequency: dict[int, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -94,10 +100,11 @@ class Items:
 
     def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the seeds in ``words``, and the seeds."""
-        runs = words.runs(self.seed_words)
-        at = np.flatnonzero(self.bits[runs & np.uint64(len(self.bits) - 1)] & (runs != 0))
-        at = at[np.isin(runs[at], self.seeds)]
-        return at, runs[at]
+        at, seeds = words.seeds()
+        near = np.flatnonzero(self.bits[seeds & np.uint64(len(self.bits) - 1)])
+        near = near[np.isin(seeds[near], self.seeds)]
+        near = near[np.argsort(at[near], kind="stable")]
+        return at[near], seeds[near]
 
     def found(self, words: Words, least_score: float) -> Iterator[tuple[int, int, float]]:
         """Text number, item and score of every item that a text holds."""
@@ -124,26 +131,25 @@ class Items:
                 yield text, item, best
 
 
-def load_items(rows: pa.Table, seed_words: int) -> Items:
-    """Items from ``[item_id, text]``; those of fewer than ``seed_words`` words are too short to tell a copy."""
+def load_items(rows: pa.Table) -> Items:
+    """Items from ``[item_id, text]``; those of fewer than three words are too short to tell a copy."""
     words = split_words(rows.column("text").combine_chunks())
     bounds = np.searchsorted(words.text, np.arange(rows.num_rows + 1))
-    runs = words.runs(seed_words)
+    at, seeds = words.seeds()
     owners: dict[int, list[int]] = defaultdict(list)
-    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
-        for seed in set(runs[lo:max(lo, hi - seed_words + 1)].tolist()) - {0}:
-            owners[seed].append(i)
+    for item, seed in sorted(set(zip(words.text[at].tolist(), seeds.tolist()))):
+        owners[seed].append(item)
     parts = [words.hash[lo:hi] for lo, hi in zip(bounds, bounds[1:])]
-    return Items(rows.column("item_id").to_pylist(), parts, np.array(sorted(owners), np.uint64), dict(owners), seed_words)
+    return Items(rows.column("item_id").to_pylist(), parts, np.array(sorted(owners), np.uint64), dict(owners))
 
 
-def item_blocks(benchmark: DataFrame, seed_words: int, block_bytes: int = 32 << 20) -> Iterator[Items]:
+def item_blocks(benchmark: DataFrame, block_bytes: int = 32 << 20) -> Iterator[Items]:
     """The benchmark in blocks of about ``block_bytes`` of text, which is what each executor holds at a time."""
     rows = benchmark.select("item_id", "text").where("text is not null")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(total // block_bytes) + 1
     for b in range(blocks):
-        yield load_items(rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).toArrow(), seed_words)
+        yield load_items(rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).toArrow())
 
 
 def seed_frequency(docs: DataFrame, items: Items, text_col: str = "text") -> dict[int, int]:
@@ -162,13 +168,14 @@ def seed_frequency(docs: DataFrame, items: Items, text_col: str = "text") -> dic
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5, seed_words: int = 5, text_col: str = "text",
+    docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5, text_col: str = "text",
 ) -> Column:
     """``array<struct<item_id, score>>`` of the benchmark items that a document's text holds, as a column for ``docs``.
 
     A score of 1 is a whole, unchanged copy; each changed, missing or added
     word takes off its share.  Null and empty texts and an empty benchmark give
-    an empty array; a repeated item is reported under each of its ids.
+    an empty array, and so do items of fewer than three words; a repeated item is
+    reported under each of its ids.
     """
     kind = benchmark.schema["item_id"].dataType.simpleString()
 
@@ -189,7 +196,7 @@ def benchmark_matches(
 
         return match(F.col(text_col))
 
-    return reduce(F.concat, map(matcher, item_blocks(benchmark, seed_words)))
+    return reduce(F.concat, map(matcher, item_blocks(benchmark)))
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ Line ends and comment marks inside a notice do not count.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 
 import pyarrow as pa
@@ -40,24 +40,62 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met"
     ),
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "LGPL header": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation"
+    ),
+    "ISC": "Released under the ISC License.",
+    "ISC permission": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies"
+    ),
     "CC-BY-4.0": "Licensed under CC BY 4.0.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
+    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
 }
 """Wording of the notices looked for, by the name they are reported under."""
 
-CUE = r"(?i)licen[cs]e|permission is|redistribut"
-"""Every notice holds one of these; only text around them is compared."""
+LICENSE_NAMES = (
+    "Apache License, Version 2.0", "GNU General Public License, version 3", "GNU General Public License, version 2",
+    "GNU Lesser General Public License, version 3", "GNU General Public License", "GNU Lesser General Public License",
+    "MIT License", "ISC License", "CC BY 4.0", "CC BY-SA 4.0", "CC BY-NC 4.0", "CC BY-ND 4.0", "CC BY-NC-SA 4.0",
+)
+"""Names with version and variant; a notice that holds one is only reported where the name is unchanged."""
+
+USUAL_CUES = ("licen[cs]e", "permission is", "hereby granted", "redistribut")
+"""Wording that most notices hold; only text around cues is compared."""
 
 BREAK = r"[ \t\r]*\n[\W_]*"
 WORD = re.compile(rf"[^\W_]+(?:(?:\.|-(?:{BREAK})?)[^\W_]+)*")
 """Words keep inner points and hyphens, also a hyphen at a line end."""
 
 
-def passages(text: str, reach: int) -> Iterator[tuple[int, int]]:
+def cue_pattern(notices: Iterable[str]) -> str:
+    """A pattern that every notice matches: the usual cues, and the longest words of notices without any."""
+    usual = "|".join(USUAL_CUES)
+    others = {w for n in notices if not re.search(usual, n, re.I) for w in sorted(WORD.findall(n), key=len)[-3:]}
+    return "(?i)" + "|".join([usual, *map(re.escape, sorted(others))])
+
+
+def plain_words(text: str) -> str:
+    """The words of a text in lower case between single blanks, whatever marks and line ends part them."""
+    return " ".join(["", *(re.sub(BREAK, "", w).lower() for w in WORD.findall(text)), ""])
+
+
+def names_in(notice: str, names: Iterable[str]) -> list[str]:
+    """The longest of ``names`` that a notice holds, as plain words."""
+    held = sorted((n for n in map(plain_words, names) if n in plain_words(notice)), key=len)
+    return held[-1:]
+
+
+def passages(text: str, reach: int, cues: str) -> Iterator[tuple[int, int]]:
     """Spans of ``reach`` characters on either side of a cue, across lines; spans that overlap are one up to a length of ``4 * reach``."""
     start = end = -1
-    for cue in re.finditer(CUE, text):
+    for cue in re.finditer(cues, text):
         lo, hi = max(0, cue.start() - reach), min(len(text), cue.end() + reach)
         if lo <= end and hi - start <= 4 * reach:
             end = max(end, hi)
@@ -91,7 +129,7 @@ def compare(passage: str, notice: str) -> tuple[float, int, int, list[str]]:
 
 
 def license_notices(
-    docs: DataFrame, notices: dict[str, str] = NOTICES, least_share: float = 0.8, candidates: int = 3,
+    docs: DataFrame, notices: dict[str, str] = NOTICES, names: Sequence[str] = LICENSE_NAMES, least_share: float = 0.8, candidates: int = 3,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """``[doc_id, license, start, end, saved, share, differences]``: one row per notice found in a text.
@@ -100,9 +138,13 @@ def license_notices(
     passage's compressed size that the notice saves.  The ``candidates`` best
     savers of a passage are compared with it word by word, and all others too if
     none of them is there unchanged; the closest one with at least
-    ``least_share`` of its words is reported.  Null and empty texts
-    give no row, and repeated rows report their notices again.
+    ``least_share`` of its words is reported.  The license's name, one of
+    ``names``, has to be there word for word, so another version or variant is
+    reported under its own name or not at all.  Null and empty texts give no
+    row, and repeated rows report their notices again.
     """
+    cues = cue_pattern(notices.values())
+    fixed = {name: names_in(text, names) for name, text in notices.items()}
     reach = max(map(len, notices.values()), default=0) * 5 // 4 + 40  # room for comment marks and indents
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,26 +155,31 @@ def license_notices(
             for name, text in notices.items()
         }
 
+        def check(passage: str, name: str) -> tuple[float, int, int, list[str], str]:
+            share, start, end, changes = compare(passage, notices[name])
+            named = all(n in plain_words(passage[start:end]) for n in fixed[name])
+            return share if named else 0.0, start, end, changes, name
+
         def closest(passage: str) -> tuple[float, tuple[float, int, int, list[str], str]]:
             raw = passage.encode("utf-8", "replace")
             size = len(alone.compress(raw))
             saved = {name: 1 - len(c.compress(raw)) / size for name, c in given.items()}
             ranked = sorted(saved, key=lambda name: (-saved[name], name))
-            checked = [(*compare(passage, notices[name]), name) for name in ranked[:candidates]]
+            checked = [check(passage, name) for name in ranked[:candidates]]
             if all(c[0] < 1 for c in checked):
-                checked += [(*compare(passage, notices[name]), name) for name in ranked[candidates:]]
+                checked += [check(passage, name) for name in ranked[candidates:]]
             best = max(checked, key=lambda c: (c[0], len(notices[c[4]])))
             return saved[best[4]], best
 
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                spans, done = list(passages(text, reach)), 0
+                spans, done = list(passages(text, reach, cues)), 0
                 for (first, last), (following, _) in zip(spans, [*spans[1:], (len(text), 0)]):
                     left = [(max(first, done), last)]
                     while left:
                         lo, hi = left.pop()
-                        if lo < hi and re.search(CUE, text[lo:hi]):
+                        if lo < hi and re.search(cues, text[lo:hi]):
                             saved, (share, start, end, changes, name) = closest(text[lo:hi])
                             if share >= least_share:
                                 left += [(lo, lo + start), (lo + end, hi)]
@@ -145,7 +192,7 @@ def license_notices(
                     ["doc_id", "license", "start", "end", "saved", "share", "differences"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(F.col("text").rlike(CUE))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(F.col("text").rlike(cues))
     return rows.mapInArrow(
         run, f"doc_id {kind}, license string, start bigint, end bigint, saved double, share double, differences array<string>")
 

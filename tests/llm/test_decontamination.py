@@ -53,6 +53,25 @@ def test_item_repeated_far_apart_and_empty_benchmark(spark):
     assert matches(spark, [text], []) == {}
 
 
+def test_every_copy_that_aligns_is_found(spark):
+    """All documents against all items, with words changed, left out and added at every distance."""
+    items = [prose(n) for n in (12, 25, 40, 60)]
+    texts = []
+    for item in items:
+        for every in range(3, 9):
+            changed = [w if i % every else "changed" for i, w in enumerate(item)]
+            shorter = [w for i, w in enumerate(item) if i % every]
+            longer = [x for i, w in enumerate(item) for x in ((w,) if i % every else (w, "added"))]
+            texts += [prose(60) + own + prose(60) for own in (changed, shorter, longer)]
+    texts += [prose(200) for _ in range(20)]
+    number = {w: i for i, w in enumerate({w for t in [*texts, *items] for w in t})}
+    codes = [[np.array([number[w] for w in words], np.uint64) for words in side] for side in (texts, items)]
+    want = {(d, i): s for d, text in enumerate(codes[0]) for i, item in enumerate(codes[1]) if (s := align(text, item)) >= 0.5}
+    found = matches(spark, [" ".join(t) for t in texts], [" ".join(i) for i in items])
+    assert found.keys() == want.keys() and len(want) > 60
+    assert all(np.isclose(found[k], want[k]) for k in want)
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.integers(0, 4), max_size=12), st.lists(st.integers(0, 4), min_size=1, max_size=8))
 def test_alignment_matches_plain_table(passage, item):

@@ -63,3 +63,24 @@ def test_no_notice(spark):
 def test_different_version_is_a_difference():
     share, *_, changes = compare("licensed under the apache license, version 1.1", NOTICES["Apache-2.0"])
     assert share < 1 and changes == ["2.0 ->"]
+
+
+def test_other_versions_and_variants_keep_their_own_name(spark):
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "This work is licensed under the GNU Affero General Public License, version 3.": None,
+        "Licensed under the Apache License, Version 1.1.": None,
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-NC 3.0.": None,
+        "Released under the ISC License.": "ISC",
+        "Released under the BSL License.": None,
+    }
+    rows = {r.doc_id: r.license for r in found(spark, [f"{FILLER}\n{t}\n{FILLER}" for t in texts])}
+    assert [rows.get(i) for i in range(len(texts))] == list(texts.values())
+
+
+def test_a_notice_without_the_usual_words_is_found(spark):
+    docs = spark.createDataFrame([(1, FILLER + "Everybody may sort these pebbles freely. " + FILLER)], "doc_id bigint, text string")
+    assert [r.license for r in license_notices(docs, {"Pebble": "Everybody may sort these pebbles freely."}).collect()] == ["Pebble"]
