@@ -170,7 +170,8 @@ def one_of_each(
     Whole documents move once: repeated rows and rows to drop are found by the same key.
     """
     found = rooted(cut(fingerprints(docs, shingle_words, id_col, text_col)), max_distance, bands)
-    kept = found.groupBy("root").agg(F.min("least").alias("least")).select(F.struct("least.doc_id", "least.text_hash").alias("row"))
+    kept = found.groupBy("root").agg(F.min("least").alias("least")).select(
+        F.struct("least.doc_id", F.coalesce("least.text_hash", F.lit(0)).alias("text_hash")).alias("row"))  # never null, as below, so both sides share a partitioning
     rows = docs.select(F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash")).alias("row"), F.struct("*").alias("document"))
     again = F.row_number().over(Window.partitionBy("row").orderBy(F.lit(0)))
     first = rows.withColumn("again", again).where("again = 1")
