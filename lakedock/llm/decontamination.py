@@ -42,15 +42,19 @@ class Words:
     end: np.ndarray
     hash: np.ndarray
 
-    def seeds(self) -> tuple[np.ndarray, np.ndarray]:
-        """First word and hash of every three words that follow each other, one word in between at most left out; none goes across texts."""
+    def seeds(self, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """First word and hash of every three words that follow each other, one word in between at most left out; none goes across texts.
+
+        ``wanted`` marks the last bits of the hashes to look for; the others are passed over at once.
+        """
         places, hashes = [], []
         for second, third in SEED_SHAPES:
             size = max(0, len(self.hash) - third)
             out = self.hash[:size]
             for k in (second, third):
                 out = (out ^ (out >> np.uint64(29))) * MULTIPLIER + self.hash[k:k + size]
-            at = np.flatnonzero(self.text[:size] == self.text[third:])
+            at = np.arange(size) if wanted is None else np.flatnonzero(wanted[out & np.uint64(len(wanted) - 1)])
+            at = at[self.text[at] == self.text[at + third]]
             places.append(at)
             hashes.append(out[at])
         return np.concatenate(places), np.concatenate(hashes)
@@ -96,13 +100,13 @@ class Items:
     def __post_init__(self) -> None:
         self.bits = np.zeros(1 << max(16, int(np.ceil(np.log2(len(self.seeds) + 1))) + 4), bool)
         self.bits[self.seeds & np.uint64(len(self.bits) - 1)] = True
+        self.listed = [own.tolist() for own in self.words]
         self.reach = max(map(len, self.words), default=0) * 5 // 4
 
     def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the seeds in ``words``, and the seeds."""
-        at, seeds = words.seeds()
-        near = np.flatnonzero(self.bits[seeds & np.uint64(len(self.bits) - 1)])
-        near = near[np.isin(seeds[near], self.seeds)]
+        at, seeds = words.seeds(self.bits)
+        near = np.flatnonzero(np.isin(seeds, self.seeds))
         near = near[np.argsort(at[near], kind="stable")]
         return at[near], seeds[near]
 
@@ -122,10 +126,10 @@ class Items:
                     passages.append((often, lo, min(last, covered + self.reach)))
                 elif often < passages[-1][0]:
                     passages[-1] = often, *passages[-1][1:]
-            best, own = 0.0, self.words[item]
+            best, own, listed = 0.0, self.words[item], self.listed[item]
             for _, lo, hi in sorted(passages):
                 passage = words.hash[lo:hi]
-                if best < 1 and np.isin(own, passage).sum() >= max(best, least_score) * len(own):
+                if best < 1 and sum(map(set(passage.tolist()).__contains__, listed)) >= max(best, least_score) * len(own):
                     best = max(best, align(passage, own))
             if best >= least_score:
                 yield text, item, best
