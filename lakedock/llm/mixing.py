@@ -119,7 +119,8 @@ def mix(
     more than ``passes`` times its size.  Returns ``docs`` with ``mix_copies``
     added, and ``[source, source_size, target]``.  The random order follows the
     id, so rows with the same id or none are taken alike; documents without
-    words follow the same order.
+    words follow the same order.  No document is taken more than ``passes``
+    times; an earlier column ``mix_copies`` is replaced, all others stay.
     """
     spark = docs.sparkSession
     members = F.to_json(F.struct(F.array_sort(F.array_distinct(sources)).alias("s")), {"ignoreNullFields": "false"})
@@ -137,13 +138,13 @@ def mix(
     plan = spark.createDataFrame(whole, "members string, laps bigint, extra bigint")
     plan = plan.select("members", "laps").join(cuts(sized, plan.select("members", "extra")), "members", "left")
     plan = spark.createDataFrame(plan.collect(), "mix_members string, mix_laps bigint, mix_last bigint, mix_filler bigint")
-    place = F.col("mix_order")
+    place = F.col("order")
     more = F.coalesce((place <= F.col("mix_last")) | F.coalesce(place == F.col("mix_filler"), F.lit(False)), F.lit(False))
-    taken = (
-        docs.withColumns({"mix_members": members, "mix_order": order}).join(F.broadcast(plan), "mix_members", "left")
-        .withColumn("mix_copies", F.col("mix_laps") + more.cast("bigint"))
-        .drop("mix_members", "mix_order", "mix_laps", "mix_last", "mix_filler")
-    )
+    copies = F.least(F.col("mix_laps") + more.cast("bigint"), F.lit(passes).cast("bigint"))
+    # Documents are one column here, so none of theirs is taken for one of the plan's.
+    whole = docs.select(F.struct("*").alias("document"), members.alias("mix_members"), order.alias("order"))
+    own = [F.col("document")[c].alias(c) for c in docs.columns if c != "mix_copies"]
+    taken = whole.join(F.broadcast(plan), "mix_members", "left").select(*own, copies.alias("mix_copies"))
     return taken, spark.createDataFrame(list(zip(names, sizes, map(float, goal))), "source string, source_size bigint, target double")
 
 

@@ -65,3 +65,12 @@ def test_cut_in_the_lowest_range_of_the_order(spark):
     docs = spark.createDataFrame([(lowest, "a", 10)], "doc_id bigint, source string, size bigint")
     taken, _ = mix(docs, F.array("source"), F.col("size"), total_share=0.5)
     assert [r["mix_copies"] for r in taken.collect()] == [0]
+
+
+def test_clashing_names_and_documents_without_words(spark):
+    rows = [(i, "ab"[i % 5 == 0], 0 if i % 3 == 0 else 10, i, "x", "y") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, size int, mix_last bigint, mix_members string, `order` string")
+    taken, _ = mix(docs, F.array("source"), F.col("size"))
+    found = taken.collect()
+    assert taken.columns == [*docs.columns, "mix_copies"] and len(found) == 300
+    assert all(0 <= r.mix_copies <= 2 and r.mix_last == r.doc_id for r in found)
