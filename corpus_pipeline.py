@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
     """As many words as before, shared by the sources 3, 1, 2 in turn; a document taken twice is there twice, one not taken is left out."""
     taken, _ = mix(docs, F.array("source"), word_count("text"), total_share=1.0)
     copies = F.array_repeat(F.lit(1), F.col("mix_copies").cast("int"))
-    return taken.select(*docs.columns, F.explode(copies).alias("_copy")).drop("_copy")
+    return taken.select(F.struct(*docs.columns).alias("document"), F.explode(copies)).select("document.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
