@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import mix_sources
+from corpus_pipeline import drop_benchmark_items, drop_near_duplicates, mix_sources
 
 
 def test_mixing_leaves_out_what_is_over_a_sources_share(spark, tmp_folder):
@@ -19,3 +19,17 @@ def test_mixing_leaves_out_what_is_over_a_sources_share(spark, tmp_folder):
     assert words["a"] == 2 * size["a"]
     assert words["b"] == pytest.approx(min(2 * size["b"], (total - words["a"]) / 3), rel=0.02)
     assert words["c"] == pytest.approx(total - words["a"] - words["b"], rel=0.02) and words["c"] < size["c"]
+
+
+def test_filters_drop_copies_and_benchmark_passages_only(spark, tmp_folder):
+    def prose(start: int) -> str:
+        return " ".join(f"w{(start * 7919 + i * i) % 9973}" for i in range(80))
+
+    texts = [prose(0), prose(1), prose(1), prose(2) + " " + prose(9), None, ""]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id bigint, text string, row string, document int")
+    spark.createDataFrame([(1, prose(9)), (2, None)], "item_id bigint, text string").write.parquet(f"{tmp_folder}/benchmark.parquet")
+    once = drop_near_duplicates(spark, docs, tmp_folder)
+    clean = drop_benchmark_items(spark, docs, tmp_folder)
+    assert once.columns == clean.columns == docs.columns
+    assert sorted(r.doc_id for r in once.collect()) == [0, 1, 3, 4]  # texts without words are copies of each other
+    assert sorted(r.doc_id for r in clean.collect()) == [0, 1, 2, 4, 5]
