@@ -1,10 +1,11 @@
 """Token ids in training order, as binary shards of fixed-size records.
 
-Every document has a number; a keyed Feistel network permutes the numbers, so
-its place in the training order is known without a sort and can be worked out
-again from the key.  Each shard holds a run of that order: one task tokenizes
-its documents and writes records of ``length`` tokens one after the other.  A
-reader finds record ``i`` at byte ``i * length * 2`` and can resume anywhere.
+Documents are tokenized where they lie and packed one after the other into
+sequences of ``length`` tokens.  A keyed Feistel network permutes the numbers of
+all sequences, so each has a slot in the training order that needs no sort and
+can be worked out again from the key.  A shard holds a range of slots: slot
+``s`` is record ``s % shard_records`` of shard ``s // shard_records``, and a
+reader can begin or resume at any of them.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakedock.llm.common import bounded, cut
+from lakedock.llm.common import bounded
 from lakedock.session import scratch_folder, table_path
 
 PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
@@ -31,7 +33,10 @@ PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\
 SPACE_BESIDE_SPACE = r" [\s\x0b\p{Z}\x{85}]|[\s\x0b\p{Z}\x{85}] |^ | $"
 """Spaces that do not simply stand between two words."""
 
-PLACES = "doc_id {}, slot bigint, shard bigint, first_token bigint, n_tokens bigint"
+PACKED = "doc_id {}, first_token bigint, n_tokens bigint, part int, sequence bigint, tokens binary"
+"""Rows of packed texts: a document's place among its task's tokens, or one sequence of them."""
+
+SHARD_RECORDS = 16384
 
 
 def load_encoding(rank_file: str) -> tiktoken.Encoding:
@@ -58,22 +63,9 @@ def permute(numbers: np.ndarray, count: int, key: int, rounds: int = 6) -> np.nd
     return out.astype(np.int64)
 
 
-def numbered(docs: DataFrame, column: str) -> tuple[DataFrame, int]:
-    """``docs`` with the row number from 0 in ``column``, and the number of rows.
-
-    Rows are counted by partition first, so ``docs`` must give the same
-    partitions each time it is read, as tables in files do.
-    """
-    place = F.monotonically_increasing_id()
-    counts = dict(docs.select(F.spark_partition_id().alias("p")).groupBy("p").count().collect())
-    starts, total = [], 0
-    for p in sorted(counts):
-        starts.append((p, total))
-        total += counts[p]
-    first = docs.sparkSession.createDataFrame(starts, "part int, first bigint")
-    within = docs.withColumn(column, place)
-    joined = within.join(F.broadcast(first), F.shiftright(column, 33).cast("int") == F.col("part"))
-    return joined.withColumn(column, F.col("first") + F.col(column).bitwiseAND(F.lit((1 << 33) - 1))).drop("part", "first"), total
+def token_type(encoding: tiktoken.Encoding) -> np.dtype:
+    """Little-endian numbers wide enough for every token id."""
+    return np.dtype("<u2" if encoding.max_token_value < 1 << 16 else "<u4")
 
 
 def encode(encoding: tiktoken.Encoding, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +86,7 @@ def encode(encoding: tiktoken.Encoding, texts: pa.Array) -> tuple[np.ndarray, np
     index[starts] = len(known) + np.arange(len(texts))
     index = np.insert(index, np.r_[starts[1:], len(index)], len(ids) - 1) if len(texts) else index
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter((i for own in ids for i in own), np.uint16, sizes.sum())
+    flat = np.fromiter((i for own in ids for i in own), token_type(encoding), sizes.sum())
     own = sizes[index]
     ends = np.cumsum(own)
     tokens = flat[np.repeat((np.cumsum(sizes) - sizes)[index] - (ends - own), own) + np.arange(ends[-1] if len(ends) else 0)]
@@ -106,75 +98,132 @@ def _where(texts: pa.Array, chosen: np.ndarray) -> Iterator[str | None]:
     return (t.as_py() if c else None for t, c in zip(texts, chosen))
 
 
+def pack(texts: DataFrame, encoding: tiktoken.Encoding, length: int) -> DataFrame:
+    """Tokens of ``texts [doc_id, text]`` in sequences of ``length``, and where each document's tokens begin.
+
+    Each task numbers its own sequences from 0 and fills its last one with end tokens.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(encoding)
+    kind = texts.schema["doc_id"].dataType.simpleString()
+
+    def rows(count: int, **columns: pa.Array) -> pa.RecordBatch:
+        part = pa.array(np.full(count, TaskContext.get().partitionId(), np.int32))
+        empty = {"first_token": pa.int64(), "n_tokens": pa.int64(), "sequence": pa.int64(), "tokens": pa.binary()}
+        filled = {"part": part} | {name: pa.nulls(count, of) for name, of in empty.items()} | columns
+        return pa.RecordBatch.from_pydict({name: filled[name] for name in ("doc_id", "first_token", "n_tokens", "part", "sequence", "tokens")})
+
+    def sequences(tokens: np.ndarray, first: int, ids: pa.DataType) -> pa.RecordBatch:
+        count = len(tokens) // length
+        ends = np.arange(count + 1, dtype=np.int32) * length * tokens.itemsize
+        records = pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(ends), pa.py_buffer(tokens.tobytes())])
+        return rows(count, doc_id=pa.nulls(count, ids), sequence=pa.array(np.arange(first, first + count)), tokens=records)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest, done, ids = np.zeros(0, token_type(shared.value)), 0, None
+        for part in bounded(batches, "text"):
+            tokens, sizes = encode(shared.value, part.column("text"))
+            ids = part.column("doc_id").type
+            first = done * length + len(rest) + np.cumsum(sizes) - sizes
+            yield rows(len(part), doc_id=part.column("doc_id"), first_token=pa.array(first), n_tokens=pa.array(sizes))
+            rest = np.concatenate([rest, tokens])
+            whole = len(rest) // length
+            yield sequences(rest[:whole * length], done, ids)
+            rest, done = rest[whole * length:], done + whole
+        if len(rest):
+            yield sequences(np.r_[rest, np.full(length - len(rest), shared.value.max_token_value, rest.dtype)], done, ids)
+
+    return texts.mapInArrow(run, PACKED.format(kind))
+
+
 def write_shards(
-    docs: DataFrame, folder: str, encoding: tiktoken.Encoding, key: int = 0, length: int = 2048, shard_docs: int = 16384,
+    docs: DataFrame, folder: str, encoding: tiktoken.Encoding, key: int = 0, length: int = 2048, shard_records: int = SHARD_RECORDS,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
-    """Write ``<folder>/<shard>.bin`` and return where each document's tokens are: ``[doc_id, slot, shard, first_token, n_tokens]``.
-
-    Tokens are little-endian 16-bit numbers.  Documents follow each other, each
-    closed by the end token, which also fills up a shard's last record.  Null
-    and empty texts consist of the end token alone, and repeated rows are
-    written again.  A task that runs twice replaces its shard by the same bytes.
+    """Write ``<folder>/<shard>.bin`` and return where each document's tokens are: ``[doc_id, slots, first_token, n_tokens]``.
+
+    ``slots`` are the records that hold the document, in order of its text, and
+    ``first_token`` is where it begins in the first one.  Its last token is the
+    end token, which alone stands for a null or empty text.  Repeated rows are
+    written again; without rows there is no shard.  Ids are stored in 16 bits,
+    or in 32 if the vocabulary needs them.  Packed texts are kept in
+    ``<folder>/packed``, so a lost executor repeats no finished task; a task
+    that runs twice replaces its shard by the same bytes.
     """
     spark = docs.sparkSession
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows, count = numbered(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "number")
-    shared = spark.sparkContext.broadcast(encoding)
-
-    @F.arrow_udf("bigint")
-    def slot(numbers: pa.Array) -> pa.Array:
-        return pa.array(permute(numbers.to_numpy(), count, key))
+    pack(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), encoding, length).write.option(
+        "compression", "zstd").parquet(f"{folder}/packed")
+    packed = spark.read.parquet(f"{folder}/packed")
+    sizes = dict(packed.where("sequence is not null").groupBy("part").count().collect())
+    starts, count = [], 0
+    for part in sorted(sizes):
+        starts.append((part, count))
+        count += sizes[part]
+    packed = packed.join(F.broadcast(spark.createDataFrame(starts, "part int, start bigint")), "part")
+
+    @F.arrow_udf("array<bigint>")
+    def slots(numbers: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(
+            pa.array(numbers.offsets.to_numpy() - numbers.offsets[0].as_py()), pa.array(permute(numbers.flatten().to_numpy(), count, key)))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = pafs.FileSystem.from_uri(folder)
         fs.create_dir(base, recursive=True)
-        current, out, name, written = None, None, "", 0
-
-        def close() -> None:
-            if out is not None:
-                out.write(np.full(-written % length, shared.value.max_token_value, "<u2").tobytes())
-                out.close()
-                fs.move(name, f"{base}/{current:08d}.bin")
-
+        current, out, name = None, None, ""
         for batch in batches:
             shards = batch.column("shard").to_numpy()
-            bounds = np.flatnonzero(np.r_[True, shards[1:] != shards[:-1], True])
-            for lo, hi in zip(bounds, bounds[1:]):
+            edges = np.flatnonzero(np.r_[True, shards[1:] != shards[:-1], True])
+            for lo, hi in zip(edges, edges[1:]):
                 if shards[lo] != current:
-                    close()
-                    current, written = int(shards[lo]), 0
+                    if out is not None:
+                        out.close()
+                        fs.move(name, f"{base}/{current:08d}.bin")
+                    current = int(shards[lo])
                     name = f"{base}/.{current:08d}.{uuid.uuid4().hex}"
                     out = fs.open_output_stream(name)
-                for part in bounded([batch.slice(lo, hi - lo)], "text"):
-                    tokens, sizes = encode(shared.value, part.column("text"))
-                    out.write(tokens.astype("<u2").tobytes())
-                    places = written + np.cumsum(sizes) - sizes
-                    written += len(tokens)
-                    yield pa.RecordBatch.from_arrays(
-                        [*(part.column(c) for c in ("doc_id", "slot", "shard")), pa.array(places), pa.array(sizes)],
-                        ["doc_id", "slot", "shard", "first_token", "n_tokens"])
-        close()
+                out.write(b"".join(batch.column("tokens").slice(lo, hi - lo).to_pylist()))
+        if out is not None:
+            out.close()
+            fs.move(name, f"{base}/{current:08d}.bin")
+        yield from ()
 
+    records = packed.where("sequence is not null").select(slots(F.array(F.col("start") + F.col("sequence")))[0].alias("slot"), "tokens")
     ordered = (
-        rows.select("doc_id", "text", slot("number").alias("slot"))
-        .withColumn("shard", F.floor(F.col("slot") / shard_docs).cast("bigint"))
-        .repartitionById(max(1, -(-count // shard_docs)), F.col("shard").cast("int")).sortWithinPartitions("slot")
+        records.withColumn("shard", F.floor(F.col("slot") / shard_records).cast("bigint"))
+        .repartitionById(max(1, -(-count // shard_records)), F.col("shard").cast("int")).sortWithinPartitions("slot")
     )
-    return cut(ordered.mapInArrow(write, PLACES.format(kind)))
+    ordered.select("shard", "tokens").mapInArrow(write, "shard bigint").write.format("noop").mode("overwrite").save()
 
+    first, last = (F.col("start") + F.floor((F.col("first_token") + more) / length) for more in (F.lit(0), F.col("n_tokens") - 1))
+    return packed.where("sequence is null").select(
+        "doc_id", slots(F.sequence(first, last)).alias("slots"), (F.col("first_token") % length).alias("first_token"), "n_tokens")
 
-def read_records(folder: str, shard: int, first: int, count: int, length: int = 2048) -> np.ndarray:
-    """``count`` records of a shard from record ``first`` on, one to a row."""
+
+def read_records(
+    folder: str, slot: int, count: int = 1, length: int = 2048, shard_records: int = SHARD_RECORDS, dtype: str | np.dtype = "<u2",
+) -> np.ndarray:
+    """Up to ``count`` records from ``slot`` on, one to a row, across shards; fewer where the order ends."""
     fs, base = pafs.FileSystem.from_uri(folder)
-    with fs.open_input_file(f"{base}/{shard:08d}.bin") as f:
-        f.seek(first * length * 2)
-        return np.frombuffer(f.read(count * length * 2), "<u2").reshape(-1, length)
+    size, parts = length * np.dtype(dtype).itemsize, []
+    while count > 0:
+        shard, record = divmod(slot, shard_records)
+        some = min(count, shard_records - record)
+        name = f"{base}/{shard:08d}.bin"
+        if fs.get_file_info(name).type == pafs.FileType.NotFound:
+            break
+        with fs.open_input_file(name) as f:
+            f.seek(record * size)
+            parts.append(f.read(some * size))
+        slot, count = slot + some, count - some
+    return np.frombuffer(b"".join(parts), dtype).reshape(-1, length)
 
 
 def token_shards(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token shards under the shared folder and return where each one is."""
+    return shard_documents(spark, spark.read.parquet(table_path(base_dir, "documents")), tokenizer_dir)
+
+
+def shard_documents(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write ``docs`` as token shards to a new shared folder, named in column ``folder``, and return where each one is."""
     encoding = load_encoding(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     folder = scratch_folder(spark, "token-shards")
-    places = write_shards(spark.read.parquet(table_path(base_dir, "documents")), folder, encoding)
-    return places.withColumn("file", F.format_string(f"{folder}/%08d.bin", "shard"))
+    return write_shards(docs, folder, encoding).withColumn("folder", F.lit(folder))
