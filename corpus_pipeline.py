@@ -6,15 +6,13 @@ written before the next one reads it, so a lost executor costs one stage at most
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakedock.llm.decontamination import benchmark_matches
 from lakedock.llm.mixing import mix, word_count
 from lakedock.llm.simhash import one_of_each
-from lakedock.llm.token_output import load_encoding, write_shards
+from lakedock.llm.token_output import shard_documents
 from lakedock.llm.toxicity import fit_on_documents, toxicity
 from lakedock.session import scratch_folder, table_path
 
@@ -45,9 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 def write_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token shards in training order, and where each document is in them."""
-    encoding = load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    folder = scratch_folder(spark, "token-shards")
-    return write_shards(docs, folder, encoding).withColumn("file", F.format_string(f"{folder}/%08d.bin", "shard"))
+    return shard_documents(spark, docs)
 
 
 STAGES = [
