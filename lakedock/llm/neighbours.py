@@ -4,8 +4,9 @@ Rows are dealt into shards that fit in memory.  A shard keeps, for each tree, a
 sorted array of long hash strings: every symbol names the axis of a random
 rotation that a vector lies closest to.  A query descends to its longest
 matching prefixes and then ascends in all trees at once until enough different
-rows share a prefix with it; their exact products decide.  Queries stream past each
-shard in batches, and the best of all shards are merged.
+rows share a prefix with it; their exact products decide.  Long vectors win products
+that their direction alone would lose, so a shard's longest ones meet every query.
+Queries stream past each shard in batches, and the best of all shards are merged.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ class Forest:
         rng = np.random.default_rng(seed)
         self.rotations = [[np.linalg.qr(rng.normal(size=(width, width)))[0].astype(np.float32) for _ in range(symbols)] for _ in range(trees)]
         unit = self.directions(vectors)
+        lengths = np.linalg.norm(vectors, axis=1)
+        self.longest = np.argsort(-lengths, kind="stable") if lengths.max() > lengths.min() * 1.001 else np.zeros(0, int)
         self.order, self.strings = [], []
         for tree in range(trees):
             own = self.hash(unit, tree)
@@ -60,6 +63,9 @@ class Forest:
                 spans[length, tree] = np.searchsorted(strings, [own // rest * rest, (own // rest + 1) * rest])
         length = self.depths(spans, max(k, candidates))
         rows, scores = np.full((n, k), -1), np.full((n, k), -np.inf)
+        longest = self.longest[:candidates]
+        if len(longest):
+            self.merge(rows, scores, np.arange(n), longest, queries @ self.vectors[longest].T)
         for tree, order in enumerate(self.order):
             todo = np.flatnonzero(length > 0) if tree else np.arange(n)
             lo, hi = spans[length[todo], tree, :, todo].T
@@ -108,8 +114,8 @@ def nearest(
     """``[query_id, rank, vec_id, score]``: for each query the ``k`` rows of largest inner product found, itself left out.
 
     Equal products go to the smaller id.  Vectors that are null, zero or hold a
-    null or non-finite number take no part, nor do rows without an id.  Equal
-    vectors are indexed once, with their ``k + 1`` smallest ids, so thousands
+    null or non-finite number take no part, nor do rows without an id, and only
+    vectors with as many components are compared.  Equal vectors are indexed once, with their ``k + 1`` smallest ids, so thousands
     of copies crowd nothing out.  Fewer than ``k`` other rows are all returned.
     """
     values = F.transform(vector_col, lambda x: x.cast("double"))
@@ -137,14 +143,15 @@ def nearest(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, forest, ids, parts = None, None, [], []
         for batch in batches:
-            shard, asks = batch.column("shard").to_numpy(), batch.column("asks").to_numpy(zero_copy_only=False)
-            edges = np.flatnonzero(np.r_[True, (shard[1:] != shard[:-1]) | (asks[1:] != asks[:-1]), True])
+            shard, width = batch.column("shard").to_numpy(), batch.column("width").to_numpy()
+            asks = batch.column("asks").to_numpy(zero_copy_only=False)
+            edges = np.flatnonzero(np.r_[True, (shard[1:] != shard[:-1]) | (width[1:] != width[:-1]) | (asks[1:] != asks[:-1]), True])
             for lo, hi in zip(edges, edges[1:]):
                 part = batch.slice(lo, hi - lo)
                 own = part.column("vector")
                 matrix = own.flatten().to_numpy().reshape(len(own), -1)
-                if shard[lo] != current:
-                    current, forest, ids, parts = shard[lo], None, [], []
+                if (shard[lo], width[lo]) != current:
+                    current, forest, ids, parts = (shard[lo], width[lo]), None, [], []
                 if not asks[lo]:
                     parts.append(matrix)
                     ids += part.column("ids").to_pylist()
@@ -154,7 +161,8 @@ def nearest(
                     yield answer(forest, ids, [i for i, in part.column("ids").to_pylist()], matrix)
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = rows.repartition(shards, "shard").sortWithinPartitions("shard", "asks").mapInArrow(run, "query_id bigint, vec_id bigint, score double")
+    dealt = rows.withColumn("width", F.size("vector")).repartition(shards, "shard").sortWithinPartitions("shard", "width", "asks")
+    found = dealt.mapInArrow(run, "query_id bigint, vec_id bigint, score double")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -44,6 +44,22 @@ def test_recall_among_near_copies():
     assert (rows >= 0).all() and np.mean([np.isin(b, r).mean() for b, r in zip(best, rows)]) >= 0.93
 
 
+def test_recall_with_vectors_of_many_lengths():
+    rng = np.random.default_rng(1)
+    for spread in (0.3, 1.0):
+        vectors = rng.normal(size=(8000, 64)) * rng.lognormal(0, spread, (8000, 1))
+        rows, _ = Forest(vectors, trees=80, symbols=3).search(vectors[::40], 21, 1000)
+        best = np.argsort(-(vectors[::40] @ vectors.T), axis=1)[:, :21]
+        assert np.mean([np.isin(b, r).mean() for b, r in zip(best, rows)]) >= 0.93
+
+
+def test_vectors_of_different_widths_are_not_compared(spark):
+    rows = [(i, [1.0 + i] * (2 + i % 3)) for i in range(12)] + [(12, [1.0] * 7)]
+    got = nearest(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.lit(True)).collect()
+    assert {(r.query_id, r.vec_id) for r in got} == {(a, b) for a in range(12) for b in range(12) if a != b and a % 3 == b % 3}
+    assert all(r.score == (1 + r.query_id) * (1 + r.vec_id) * (2 + r.vec_id % 3) for r in got)
+
+
 def test_copies_odd_vectors_and_few_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(i, [1.0, 2.0]) for i in range(60)] + [(60, [3.0, 0.5]), (61, None), (62, [0.0, 0.0]), (63, [1.0, None]), (64, [nan, 1.0]), (65, [inf, 1.0]), (80, [-1.0, 0.0])]
