@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,8 +151,8 @@ def write_shards(
     that runs twice replaces its shard by the same bytes.
     """
     spark = docs.sparkSession
-    pack(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), encoding, length).write.option(
-        "compression", "zstd").parquet(f"{folder}/packed")
+    pack(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), encoding, length).write.options(
+        **{"compression": "zstd", "parquet.compression.codec.zstd.level": 9}).parquet(f"{folder}/packed")
     packed = spark.read.parquet(f"{folder}/packed")
     sizes = dict(packed.where("sequence is not null").groupBy("part").count().collect())
     starts, count = [], 0
@@ -165,10 +166,15 @@ def write_shards(
         return pa.ListArray.from_arrays(
             pa.array(numbers.offsets.to_numpy() - numbers.offsets[0].as_py()), pa.array(permute(numbers.flatten().to_numpy(), count, key)))
 
+    @F.arrow_udf("binary")
+    def squeezed(tokens: pa.Array) -> pa.Array:
+        codec = zstandard.ZstdCompressor()
+        return pa.array(map(codec.compress, tokens.to_pylist()), pa.binary())
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = pafs.FileSystem.from_uri(folder)
         fs.create_dir(base, recursive=True)
-        current, out, name = None, None, ""
+        current, out, name, codec = None, None, "", zstandard.ZstdDecompressor()
         for batch in batches:
             shards = batch.column("shard").to_numpy()
             edges = np.flatnonzero(np.r_[True, shards[1:] != shards[:-1], True])
@@ -180,13 +186,13 @@ def write_shards(
                     current = int(shards[lo])
                     name = f"{base}/.{current:08d}.{uuid.uuid4().hex}"
                     out = fs.open_output_stream(name)
-                out.write(b"".join(batch.column("tokens").slice(lo, hi - lo).to_pylist()))
+                out.write(b"".join(map(codec.decompress, batch.column("tokens").slice(lo, hi - lo).to_pylist())))
         if out is not None:
             out.close()
             fs.move(name, f"{base}/{current:08d}.bin")
         yield from ()
 
-    records = packed.where("sequence is not null").select(slots(F.array(F.col("start") + F.col("sequence")))[0].alias("slot"), "tokens")
+    records = packed.where("sequence is not null").select(slots(F.array(F.col("start") + F.col("sequence")))[0].alias("slot"), squeezed("tokens").alias("tokens"))
     ordered = (
         records.withColumn("shard", F.floor(F.col("slot") / shard_records).cast("bigint"))
         .repartitionById(max(1, -(-count // shard_records)), F.col("shard").cast("int")).sortWithinPartitions("slot")
