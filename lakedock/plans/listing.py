@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakedock.functions.common import data_suffix, utc_date
 from lakedock.functions.paths import landing_key
 from lakedock.operators import listing as ops
-from lakedock.session import scratch_folder
+from lakedock.session import lasting_folder, scratch_folder
 from lakedock.sources import sinks
 from lakedock.sources.folders import copy_files, list_files
 from lakedock.sources.landing import copy_versions, place_versions
@@ -201,12 +201,15 @@ def suspect_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.suspect_file_report(remote_listing(spark, base_dir), file_bodies(spark, base_dir))
 
 
-def emit_file_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Object-written events for every receipt.
+def emit_file_events(spark: SparkSession, base_dir: str, events_folder: str | None = None) -> DataFrame:
+    """Object-written events for every receipt, which stands for a file in place.
 
-    :func:`ingest` appends these to its event folder once the files are in place.
+    Those not sent before are appended to ``events_folder``, by default the
+    shared one that lasts from run to run.
     """
-    return ops.file_events(ops.run_receipts(remote_listing(spark, base_dir)))
+    events = ops.file_events(ops.run_receipts(remote_listing(spark, base_dir)))
+    sinks.append_new_events(events, events_folder or lasting_folder(spark, "object-events"))
+    return events
 
 
 def landing_folder_state(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakedock.functions.notices import FINALIZE
 from lakedock.operators import notices as ops
-from lakedock.session import scratch_folder
+from lakedock.session import lasting_folder, scratch_folder
 from lakedock.sources import sinks
 from lakedock.sources.tables import bucket_notices, file_bodies, object_versions, remote_listing, transfer_log
 
@@ -88,19 +88,19 @@ def send_missed_events(missed: DataFrame, folder: str) -> None:
 
     Superseded versions send none, so an old version never replaces a newer one.
     """
-    spark = missed.sparkSession
     events = missed.where(~F.col("superseded") & (F.col("action") != "ignore")).select(
         "bucket_id", "object_id", F.lit(FINALIZE).alias("event_type"), F.col("stored_at").alias("event_time"),
         F.lit(None).cast("bigint").alias("size"), "generation")
-    if sinks.path_exists(spark, folder):
-        events = events.join(sinks.read_events(spark, folder), ["bucket_id", "object_id", "generation"], "left_anti")
-    sinks.append_events(events, folder)
+    sinks.append_new_events(events, folder)
 
 
-def backfill_missed_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Find stored versions that no notification announced, and send the events that are missing."""
+def backfill_missed_events(spark: SparkSession, base_dir: str, events_folder: str | None = None) -> DataFrame:
+    """Find stored versions that no notification announced, and send the events that are missing.
+
+    They are appended to ``events_folder``, by default the shared one that lasts from run to run.
+    """
     missed = ops.missed_versions(object_versions(spark, base_dir), bucket_notices(spark, base_dir))
-    send_missed_events(missed, scratch_folder(spark, "backfill-events"))
+    send_missed_events(missed, events_folder or lasting_folder(spark, "object-events"))
     return missed
 
 

@@ -46,6 +46,11 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/lakedock/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """The folder of that name under the shared root, the same one for every run."""
+    return f"{shared_root(spark)}/lakedock/{name}"
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of a table stored as ``<base_dir>/<name>.parquet``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"

@@ -147,6 +147,14 @@ def append_events(events: DataFrame, folder: str) -> None:
     events.select(*[F.col(c.split()[0]) for c in EVENT_SCHEMA.split(", ")]).write.mode("append").parquet(folder)
 
 
+def append_new_events(events: DataFrame, folder: str) -> None:
+    """Append the events whose object and generation are not in the folder yet, so that a rerun sends none twice."""
+    spark = events.sparkSession
+    if path_exists(spark, folder):
+        events = events.join(read_events(spark, folder), ["bucket_id", "object_id", "generation"], "left_anti")
+    append_events(events, folder)
+
+
 def emit_object_event(spark: SparkSession, folder: str, bucket: str, object_id: str, size: int | None = None) -> None:
     """Append one ``OBJECT_FINALIZE`` event for an object once it is complete."""
     now = dt.datetime.now(dt.timezone.utc)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakedock.operators import listing as ops
 from lakedock.plans import listing as plans
+from lakedock.sources import sinks
 from lakedock.sources.landing import read_landed
 from lakedock.sources.tables import FILE_BODIES_SCHEMA, REMOTE_LISTING_SCHEMA
 from tests.oracle import assert_same, duck
@@ -186,3 +187,11 @@ def test_partial_upload_whose_final_name_was_listed_only_before(spark):
 
     rows = [entry(1, 1, "a.csv", day=1), entry(2, 2, "a.csv.part", day=2)]
     assert [(r.entry_name, r.completed) for r in partial_upload_completion(listing_of(spark, rows)).collect()] == [("a.csv.part", False)]
+
+
+def test_a_rerun_sends_no_file_event_twice(spark, small_dir, tmp_folder):
+    folder = f"{tmp_folder}/events"
+    events = plans.emit_file_events(spark, small_dir, folder)
+    plans.emit_file_events(spark, small_dir, folder)
+    sent = sinks.read_events(spark, folder)
+    assert sent.count() == events.count() == sent.select("object_id", "generation").distinct().count() > 0
