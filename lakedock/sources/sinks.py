@@ -2,10 +2,10 @@
 
 Spark writes a folder of part files from many tasks in parallel.  When a
 consumer needs one file with an exact name (the router matches object paths
-exactly), :func:`write_parquet` writes through a single task into a staging
-folder it creates, then renames the one part file into place.  That final task
-is a deliberate funnel and is off by default; everything before it still runs
-in parallel.
+exactly), :func:`write_parquet` writes part files into a staging folder it
+creates, lets tasks join them into one file (see :mod:`lakedock.sources.joined`)
+and renames that into place.  Where the file system cannot write one file from
+many tasks, a single task writes it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakedock.sources.joined import can_join, join_parquet
+
 CODECS = ("snappy", "gzip", "zstd", "lz4", "none")
 """Parquet codecs the writer accepts."""
 
@@ -88,8 +90,12 @@ def _write_parquet(spark: SparkSession, df: DataFrame, location: str, writer_opt
         df.write.mode("errorifexists").options(**writer_opts).parquet(location)
         return location
     staging = f"{location.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    df.repartition(1).write.mode("overwrite").options(**writer_opts).parquet(staging)
+    joined = can_join(spark, staging)
+    (df if joined else df.repartition(1)).write.mode("overwrite").options(**writer_opts).parquet(staging)
     parts = _data_files(spark, staging, ".parquet")
+    if joined and len(parts) > 1:
+        join_parquet(spark, sorted(parts), f"{staging}/joined")
+        parts = [f"{staging}/joined"]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
     fs, target = _fs(spark, f"{location.rstrip('/')}/{file_name}")

@@ -162,6 +162,21 @@ def test_write_single_file_each_codec(spark, sf_dir, tmp_folder):
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
+def test_one_file_is_written_by_many_tasks(spark, tmp_folder, monkeypatch):
+    import pyarrow.parquet as pq
+
+    from lakedock.sources import joined, sinks
+
+    monkeypatch.setattr(joined, "BLOCK", 4096)
+    monkeypatch.setattr(joined, "STEP", 1024)
+    df = spark.range(3000).selectExpr("id", "nullif(id % 7, 3) v", "array(cast(id as string), null) a").repartition(5)
+    for rows in (df, df.where("id < 2000")):
+        uri = sinks.write_parquet(rows, f"{tmp_folder}/one file", single_file=True)
+        back = spark.read.parquet(uri)
+        assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0 and back.where("id = 77").count() == 1
+        assert pq.ParquetFile(f"{tmp_folder}/one file/encoded.parquet").num_row_groups == 5
+
+
 def test_json_lines_round_trip(spark, sf_dir):
     from lakedock.plans.encoding import JSON_CHECK_COLUMNS
 
