@@ -182,6 +182,15 @@ def test_every_listed_copy_is_made_and_a_failure_stays_in_its_run(spark, tmp_fol
         assert f.read() == b"first"
 
 
+def test_copies_of_each_run_wait_in_a_folder_of_their_own(spark, tmp_folder):
+    rows = [entry(i, run, f"{i}.csv", content_id=i) for i, run in ((1, 1), (2, 1), (3, 2))]
+    bodies = spark.createDataFrame([(1, b"one"), (2, b"two"), (3, b"three")], FILE_BODIES_SCHEMA)
+    root = os.path.join(tmp_folder, "l")
+    plans.ingest(spark, listing_of(spark, rows), bodies, root, os.path.join(tmp_folder, "r"))
+    assert sorted(os.listdir(f"{root}_incoming")) == ["1", "2"]
+    assert [read_landed(root, f"raw/{i}.csv") for i in (1, 2, 3)] == [b"one", b"two", b"three"]
+
+
 def test_partial_upload_whose_final_name_was_listed_only_before(spark):
     from lakedock.operators.listing import partial_upload_completion
 
